@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tipoff.session import checkpoint_root
+from tipoff.session import checkpoint_root, wide_plan
 
 # Columns the stored game log repeats or carries only for bookkeeping: the
 # advanced table's copy of minutes (both sides) and the opponent's position.
@@ -32,6 +32,15 @@ def q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+def ident(name: str) -> str:
+    """A column name quoted for a SQL expression string."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def indexed(df: DataFrame, order: Sequence[str], name: str = "pos") -> tuple[DataFrame, int]:
     """Number rows 0..n-1 in ``order`` without a single-partition window; also return n.
 
@@ -44,12 +53,13 @@ def indexed(df: DataFrame, order: Sequence[str], name: str = "pos") -> tuple[Dat
     spark = df.sparkSession
     checkpoint_root(spark)
     keys = [q(c) for c in order]
-    tagged = (
-        df.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    with wide_plan(spark):
+        tagged = (
+            df.repartitionByRange(*keys)
+            .sortWithinPartitions(*keys)
+            .withColumn("_mid", F.monotonically_increasing_id())
+            .checkpoint(eager=True)
+        )
     tagged = tagged.withColumn("_part", F.shiftright("_mid", 33))
     counts = sorted(
         (int(r["_part"]), int(r["_n"]))
@@ -75,46 +85,53 @@ def chronological_index(df: DataFrame, order: Sequence[str] = ("date", "team", "
 
 def drop_redundant(df: DataFrame, cols: Sequence[str] = REDUNDANT_COLUMNS) -> DataFrame:
     """Drop repeated or bookkeeping columns that exist in the frame."""
-    present = [c for c in cols if c in df.columns]
+    names = set(df.columns)
+    present = [c for c in cols if c in names]
     return df.drop(*present)
 
 
 def fill_missing(df: DataFrame, cols: Sequence[str] = FREE_THROW_PCT_COLUMNS, value: float = 0.0) -> DataFrame:
     """Replace NULL by ``value`` in exactly ``cols``; other columns are untouched."""
-    return df.withColumns({c: F.coalesce(q(c), F.lit(value).cast(df.schema[c].dataType)) for c in cols if c in df.columns})
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return df.withColumns({c: F.coalesce(q(c), F.lit(value).cast(types[c])) for c in cols if c in types})
 
 
-def null_profile(df: DataFrame) -> DataFrame:
-    """Null count per column, keeping only columns with at least one NULL.
+def column_stats(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Null count, minimum and maximum of every column, one row per column.
 
-    One aggregate pass computes every count; ``unpivot`` turns the single
-    wide row into one row per column.
+    The wide row is unpivoted into ``(position, value)`` pairs inside each
+    task and aggregated by position, so the plan stays narrow however many
+    columns the table has, and each task sends one partial row per column.
+    Minimum and maximum are taken over numeric columns as doubles.
     """
-    counts = df.agg(*[F.count_if(q(c).isNull()).alias(c) for c in df.columns])
-    renamed = counts.toDF(*[f"c{i}" for i in range(len(df.columns))])
-    names = F.create_map(*[x for i, c in enumerate(df.columns) for x in (F.lit(f"c{i}"), F.lit(c))])
-    long = renamed.unpivot([], [f"c{i}" for i in range(len(df.columns))], "_slot", "nulls")
-    return long.select(names[F.col("_slot")].alias("column"), F.col("nulls").cast("long").alias("nulls")).where(
-        F.col("nulls") > 0
+    types = {f.name: f.dataType for f in df.schema.fields}
+    cols = list(cols) if cols is not None else list(types)
+    entries = []
+    for i, c in enumerate(cols):
+        v = f"CAST({ident(c)} AS DOUBLE)" if isinstance(types[c], T.NumericType) else "CAST(NULL AS DOUBLE)"
+        entries.append(f"struct({i} AS i, {ident(c)} IS NULL AS z, {v} AS v)")
+    long = df.selectExpr(f"inline(array({', '.join(entries)}))")
+    stats = long.groupBy("i").agg(
+        F.count_if(F.col("z")).alias("nulls"), F.min("v").alias("lo"), F.max("v").alias("hi")
     )
+    names = F.expr(f"element_at(array({', '.join(sql_literal(c) for c in cols)}), i + 1)")
+    return stats.select(F.col("i").cast("int").alias("pos"), names.alias("column"),
+                        F.col("nulls").cast("long").alias("nulls"), "lo", "hi")
+
+
+def null_profile(df: DataFrame) -> DataFrame:
+    """Null count per column, keeping only columns with at least one NULL."""
+    return column_stats(df).where(F.col("nulls") > 0).select("column", "nulls")
 
 
 def null_columns(df: DataFrame) -> list[str]:
     """Names of columns holding at least one NULL (one small action)."""
-    row = df.agg(*[F.max(q(c).isNull().cast("int")).alias(f"c{i}") for i, c in enumerate(df.columns)]).first()
-    return [c for i, c in enumerate(df.columns) if row[f"c{i}"]]
+    return [r["column"] for r in null_profile(df).collect()]
 
 
 def column_survival(df: DataFrame) -> DataFrame:
     """One row per column: position, name and whether it is free of NULLs."""
-    flags = df.agg(*[F.max(q(c).isNull().cast("int")).alias(f"c{i}") for i, c in enumerate(df.columns)])
-    entries = F.array(*[
-        F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column"), F.coalesce(F.col(f"c{i}"), F.lit(0)).alias("has_null"))
-        for i, c in enumerate(df.columns)
-    ])
-    return flags.select(F.inline(entries)).select(
-        F.col("pos").cast("int").alias("pos"), "column", (F.col("has_null") == 0).alias("kept")
-    )
+    return column_stats(df).select("pos", "column", (F.col("nulls") == 0).alias("kept"))
 
 
 def drop_null_columns(df: DataFrame) -> DataFrame:
@@ -136,31 +153,44 @@ def feature_columns(df: DataFrame, exclude: Sequence[str] = NON_FEATURE_COLUMNS)
     return out
 
 
-def min_max_scale(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def min_max_scale(df: DataFrame, cols: Sequence[str], stats: dict[str, tuple] | None = None) -> DataFrame:
     """Rescale each column to [0, 1] over the whole table, in place.
 
-    ``(x - min) / (max - min)``; a constant column becomes 0.  The minimum and
-    maximum of every column come from one aggregate row.
+    ``(x - min) / (max - min)``; a constant column becomes 0.  The minimum
+    and maximum come from ``column_stats`` (one small action) unless given.
     """
     if not cols:
         return df
-    stats = df.agg(*[x for i, c in enumerate(cols) for x in (F.min(q(c)).alias(f"lo{i}"), F.max(q(c)).alias(f"hi{i}"))]).first()
+    if stats is None:
+        stats = {r["column"]: (r["lo"], r["hi"]) for r in column_stats(df, cols).collect()}
     exprs = {}
-    for i, c in enumerate(cols):
-        lo, hi = stats[f"lo{i}"], stats[f"hi{i}"]
-        x = q(c).cast("double")
+    for c in cols:
+        lo, hi = stats[c]
+        x = f"CAST({ident(c)} AS DOUBLE)"
         if lo is None or hi is None:
-            exprs[c] = x
+            exprs[c] = F.expr(x)
         elif hi > lo:
-            exprs[c] = (x - F.lit(float(lo))) / F.lit(float(hi) - float(lo))
+            exprs[c] = F.expr(f"({x} - {float(lo)!r}D) / {float(hi) - float(lo)!r}D")
         else:
-            exprs[c] = x - F.lit(float(lo))
+            exprs[c] = F.expr(f"{x} - {float(lo)!r}D")
     return df.withColumns(exprs)
 
 
-def drop_incomplete_rows(df: DataFrame) -> DataFrame:
-    """Drop rows holding any NULL."""
-    return df.dropna(how="any")
+def no_nulls(cols: Sequence[str]) -> Column:
+    """True when none of ``cols`` is NULL, as one predicate.
+
+    Written as a single array test rather than one ``IS NOT NULL`` per
+    column, so the optimizer does not infer hundreds of constraints from it.
+    """
+    if not cols:
+        return F.lit(True)
+    items = ", ".join(f"{ident(c)} IS NULL" for c in cols)
+    return F.expr(f"NOT array_contains(array({items}), true)")
+
+
+def drop_incomplete_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Drop rows holding any NULL (in ``cols``, or in any column)."""
+    return df.where(no_nulls(list(cols) if cols is not None else df.columns))
 
 
 def flags_to_int(df: DataFrame, cols: Sequence[str]) -> DataFrame:

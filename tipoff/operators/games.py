@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tipoff.operators.cleaning import ident
+
 KIND_RANK = {"basic": 0, "advanced": 1}
 
 
@@ -77,7 +79,7 @@ def team_summary(totals: DataFrame, maxes: DataFrame, schema: Sequence[str]) ->
     long = totals.unionByName(maxes).withColumn("_kr", _kind_rank())
     picked = long.groupBy("page_key", "team", "stat").agg(F.min_by("value", "_kr").alias("value"))
     wide = picked.groupBy("page_key", "team").pivot("stat", list(schema)).agg(F.first("value"))
-    return wide.select("page_key", "team", *[F.col(f"`{s}`") for s in schema])
+    return wide.selectExpr("page_key", "team", *[ident(s) for s in schema])
 
 
 def attach_score(summary: DataFrame, scores: DataFrame) -> DataFrame:
@@ -97,14 +99,14 @@ def pair_opponent(df: DataFrame, game_key: str = "page_key", side: str = "home",
     the data; the lead and lag of a struct pick the other row.
     """
     cols = list(cols) if cols is not None else [c for c in df.columns if c != game_key]
-    w = Window.partitionBy(game_key)
-    wo = w.orderBy(side)
-    other = F.struct(*[F.col(f"`{c}`").alias(c) for c in cols])
-    paired = df.withColumn("_n", F.count(F.lit(1)).over(w)).where(F.col("_n") == 2).withColumn(
-        "_o", F.coalesce(F.lead(other).over(wo), F.lag(other).over(wo))
-    )
-    return paired.select(*[F.col(f"`{c}`") for c in df.columns],
-                         *[F.col("_o")[c].alias(f"{c}{suffix}") for c in cols])
+    spec = f"PARTITION BY {ident(game_key)}"
+    ordered = f"({spec} ORDER BY {ident(side)})"
+    other = "struct(" + ", ".join(f"{ident(c)} AS {ident(c)}" for c in cols) + ")"
+    paired = df.selectExpr(
+        "*", f"count(1) OVER ({spec}) AS _n",
+        f"coalesce(lead({other}) OVER {ordered}, lag({other}) OVER {ordered}) AS _o",
+    ).where("_n = 2")
+    return paired.selectExpr(*[ident(c) for c in df.columns], *[f"_o.{ident(c)} AS {ident(c + suffix)}" for c in cols])
 
 
 def flag_winner(df: DataFrame) -> DataFrame:

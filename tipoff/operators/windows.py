@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tipoff.operators.cleaning import q
+from tipoff.operators.cleaning import ident, q
 
 
 def next_label(df: DataFrame, entity: str = "team", order: Sequence[str] = ("date", "row_no"),
@@ -37,13 +37,14 @@ def rolling_mean(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ("team"
     table already free of NULLs one ``row_number`` guard replaces the
     per-column counts, which keeps the window node narrow.
     """
-    w = Window.partitionBy(*[q(c) for c in by]).orderBy(*[q(c) for c in order])
-    frame = w.rowsBetween(1 - n, 0)
+    spec = (f"PARTITION BY {', '.join(ident(c) for c in by)} ORDER BY {', '.join(ident(c) for c in order)}")
+    frame = f"({spec} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
     if null_free:
-        full = F.row_number().over(w) >= n
-        exprs = {f"{c}{suffix}": F.when(full, F.avg(q(c)).over(frame)) for c in cols}
+        exprs = {f"{c}{suffix}": F.expr(f"CASE WHEN row_number() OVER ({spec}) >= {n} THEN avg({ident(c)}) OVER {frame} END")
+                 for c in cols}
     else:
-        exprs = {f"{c}{suffix}": F.when(F.count(q(c)).over(frame) == n, F.avg(q(c)).over(frame)) for c in cols}
+        exprs = {f"{c}{suffix}": F.expr(f"CASE WHEN count({ident(c)}) OVER {frame} = {n} THEN avg({ident(c)}) OVER {frame} END")
+                 for c in cols}
     return df.withColumns(exprs)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipoff.operators.cleaning import (
+    column_stats,
     drop_null_columns,
     drop_redundant,
     feature_columns,
@@ -23,6 +24,7 @@ from tipoff.operators.cleaning import (
     q,
 )
 from tipoff.operators.joins import matchup_join
+from tipoff.session import wide_plan
 from tipoff.operators.windows import next_label, next_values, rolling_mean, row_in_group
 
 GAME_ORDER = ("date", "row_no")
@@ -42,10 +44,17 @@ def clean_games(games: DataFrame) -> DataFrame:
 
 
 def scaled_games(games: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The cleaned table with its feature columns min-max scaled, and those names."""
-    clean = clean_games(games)
+    """The cleaned table with its feature columns min-max scaled, and those names.
+
+    One statistics pass gives both the null check and the scaling range, so
+    the table is read once before the plan is fixed.
+    """
+    labelled = labelled_games(games)
+    with wide_plan(games.sparkSession):
+        stats = {r["column"]: r for r in column_stats(labelled).collect()}
+    clean = labelled.select(*[q(c) for c in labelled.columns if stats[c]["nulls"] == 0])
     feats = feature_columns(clean)
-    return min_max_scale(clean, feats), feats
+    return min_max_scale(clean, feats, {c: (stats[c]["lo"], stats[c]["hi"]) for c in feats}), feats
 
 
 def rolling_columns(features: Sequence[str], suffix: str = "_10") -> list[str]:

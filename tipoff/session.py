@@ -8,6 +8,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
@@ -86,3 +88,23 @@ def ship_package(spark: SparkSession) -> None:
                         zf.write(full, os.path.relpath(full, base))
         sc.addPyFile(archive)
         _SHIPPED.add(app)
+
+
+@contextmanager
+def wide_plan(spark: SparkSession):
+    """Plan a very wide query without constraint propagation.
+
+    With hundreds of columns, a row filter under layers of renamed columns
+    makes Catalyst's constraint inference grow combinatorially.  The setting
+    is switched off only while the enclosed actions run, then restored.
+    """
+    key = "spark.sql.constraintPropagation.enabled"
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
