@@ -229,13 +229,12 @@ def form_baseline_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _form_baseline_sql() -> str:
-    body = PREGAME_FORM_SQL.strip()
+    hit = "(CASE WHEN form_points > opp_form_points THEN 1 ELSE 0 END) = target"
     return (
-        "WITH f AS (" + body + ")\n"
+        "WITH f AS (" + PREGAME_FORM_SQL.strip() + ")\n"
         "SELECT count(*)::BIGINT AS n,\n"
-        "       count_if((CASE WHEN form_points > opp_form_points THEN 1 ELSE 0 END) = target)::BIGINT AS correct,\n"
-        "       CASE WHEN count(*) > 0 THEN count_if((CASE WHEN form_points > opp_form_points THEN 1 ELSE 0 END) = target)"
-        "::DOUBLE / count(*) END AS accuracy\n"
+        f"       (count(*) FILTER (WHERE {hit}))::BIGINT AS correct,\n"
+        f"       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE {hit}))::DOUBLE / count(*) END AS accuracy\n"
         "FROM f WHERE target <> 2"
     )
 
