@@ -108,3 +108,21 @@ def wide_plan(spark: SparkSession):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, old)
+
+
+def parse_parallelism(df) -> int:
+    """Partitions for a CPU-heavy per-row pass: at least one per core.
+
+    Byte-based sizing (file splits, adaptive coalescing) suits scans and
+    joins, but parsing costs time per page, so a small input of large pages
+    would otherwise run on a single core.
+    """
+    sc = df.sparkSession.sparkContext
+    return max(df.rdd.getNumPartitions(), sc.defaultParallelism)
+
+
+def spread(df):
+    """Round-robin the rows over more tasks when the input has fewer partitions than cores."""
+    sc = df.sparkSession.sparkContext
+    n = df.rdd.getNumPartitions()
+    return df.repartition(sc.defaultParallelism) if n < sc.defaultParallelism else df
