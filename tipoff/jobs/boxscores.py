@@ -106,7 +106,7 @@ def player_maxes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stat_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Ordered stat columns of the team-game table, fixed from one reference page."""
+    """Ordered stat columns of the team-game table, fixed from one template page."""
     stats, scores = _stats(spark, root)
     return games.stat_schema(stats, scores)
 

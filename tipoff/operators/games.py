@@ -3,7 +3,7 @@
 ``team_totals`` reads the last row of each table; ``player_maxes`` takes the
 best player value.  Every cell of a page comes out of the task that parsed
 it, so both aggregations reduce each page to a few rows per stat before the
-shuffle.  ``stat_schema`` fixes the column list from one reference page,
+shuffle.  ``stat_schema`` fixes the column list from one template page,
 ``team_summary`` pivots to wide rows, and the line score adds points,
 venue, the opponent and the result.
 """
@@ -38,7 +38,7 @@ def player_maxes(stats: DataFrame) -> DataFrame:
     return agg.withColumn("stat", F.concat(F.col("stat"), F.lit("_max")))
 
 
-def reference_team(stats: DataFrame, scores: DataFrame) -> DataFrame:
+def template_team(stats: DataFrame, scores: DataFrame) -> DataFrame:
     """(page_key, team) of the page whose stat list fixes the table's columns.
 
     The away team of the smallest page key among pages with exactly two
@@ -58,7 +58,7 @@ def reference_team(stats: DataFrame, scores: DataFrame) -> DataFrame:
 
 def stat_schema(stats: DataFrame, scores: DataFrame, exclude: str = "bpm") -> DataFrame:
     """Ordered stat list: basic, advanced, basic maxes, advanced maxes; first occurrence wins."""
-    ref = reference_team(stats, scores)
+    ref = template_team(stats, scores)
     heads = stats.join(ref, ["page_key", "team"], "left_semi").select(
         _kind_rank().alias("_kr"), "col_idx", "stat"
     ).distinct()
