@@ -37,3 +37,24 @@ def test_feature_columns_exclude_descriptors(spark, sf_mid):
         assert name not in cols
     for name in ("total", "home", "total_opp", "home_opp"):
         assert name in cols
+
+
+def test_games_csv_round_trip_is_exact(spark, sf_mid):
+    from tipoff.sources.tables import read_game_log
+
+    back = gamelog.games_csv_round_trip(spark, sf_mid)
+    orig = read_game_log(spark, sf_mid)
+    assert back.columns == orig.columns
+    assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
+
+
+def test_matchup_table_columns(spark, sf_mid):
+    from tipoff.plans.features import matchup_candidates
+
+    m = gamelog.matchup_features(spark, sf_mid)
+    cols = m.columns
+    assert cols[0] == "row_no" and "team_x" in cols and cols[-1] == "team_y"
+    assert "date_next" in cols and cols.count("date_next") == 1
+    base = [c for c in gamelog.feature_columns(spark, sf_mid).orderBy("pos").toPandas()["column"]]
+    assert len(matchup_candidates(m)) == 3 * len(base) + 5
+    assert m.where("target = 2").count() == 0

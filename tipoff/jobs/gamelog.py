@@ -298,3 +298,21 @@ WITH s AS (
 SELECT season AS test_season, first_season AS first_train_season, before::BIGINT AS n_train, n::BIGINT AS n_test
 FROM r WHERE i >= 2
 """
+
+
+def games_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """The game log written as the interchange CSV and read back with its declared schema."""
+    from tipoff.session import scratch_path
+    from tipoff.sources.games_csv import read_games_csv, write_games_csv
+    from tipoff.sources.tables import GAME_LOG_SCHEMA
+
+    path = scratch_path(spark, "games_csv")
+    write_games_csv(read_game_log(spark, root), path)
+    return read_games_csv(spark, path, GAME_LOG_SCHEMA)
+
+
+def matchup_features(spark: SparkSession, root: str) -> DataFrame:
+    """The model table: cleaned, scaled rows with both sides' ten-game form before the next game."""
+    from tipoff.plans.features import matchup_features as _matchup_features
+
+    return _matchup_features(read_game_log(spark, root))
