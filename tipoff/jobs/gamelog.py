@@ -28,6 +28,7 @@ from tipoff.operators.ridge import walk_forward_splits as _walk_forward_splits
 from tipoff.plans.features import (
     FORM_STATS,
     GAME_ORDER,
+    by_team,
     clean_games,
     complete_rows,
     labelled_games,
@@ -164,7 +165,7 @@ SELECT row_no, team, date, home_next, team_opp_next, date_next FROM nxt
 def matchup_join(spark: SparkSession, root: str) -> DataFrame:
     """Each kept row paired with its next opponent's kept row for the same game."""
     games = read_game_log(spark, root).select("row_no", "team", "season", "date", "home", "team_opp", "total")
-    rolled = _rolling_mean(games, ["total"], order=GAME_ORDER)
+    rolled = _rolling_mean(by_team(games), ["total"], order=GAME_ORDER)
     kept = complete_rows(rolled)
     nxt = _next_values(kept, order=GAME_ORDER)
     pairs = _matchup_join(nxt, ["total_10"], right_extra=["row_no"])

@@ -33,6 +33,13 @@ GAME_ORDER = ("date", "row_no")
 FORM_STATS = ("total", "total_opp", "fg_pct", "fg3_pct", "trb", "ast", "tov", "ortg")
 
 
+def by_team(games: DataFrame) -> DataFrame:
+    """Hash-partition by team once, so every later window (by team, or by team
+    and season) and both sides of the matchup join run behind this one exchange,
+    whatever columns the optimizer prunes from either side."""
+    return games.repartition("team")
+
+
 def labelled_games(games: DataFrame) -> DataFrame:
     """Redundant columns dropped, next-result label appended, free throws filled."""
     return fill_missing(next_label(drop_redundant(games), order=GAME_ORDER))
@@ -85,7 +92,7 @@ def complete_rows(df: DataFrame, n: int = 10, by: Sequence[str] = ("team", "seas
 def matchup_features(games: DataFrame, n: int = 10) -> DataFrame:
     """The model table: cleaned, scaled rows with both sides' form before the next game."""
     scaled, feats = scaled_games(games)
-    rolled = attach_rolling(scaled, feats, n=n)
+    rolled = attach_rolling(by_team(scaled), feats, n=n)
     kept = complete_rows(rolled, n=n).withColumn(f"won_10", F.col("won_10").cast("int"))
     nxt = next_values(kept, order=GAME_ORDER)
     return matchup_join(nxt, rolling_columns(feats))
@@ -102,7 +109,7 @@ def pregame_form(games: DataFrame, n: int = 10) -> DataFrame:
     The label is computed on all rows; the form needs ``n`` complete games;
     the next game and its opponent come from the rows that have a form.
     """
-    labelled = next_label(games, order=GAME_ORDER)
+    labelled = next_label(by_team(games), order=GAME_ORDER)
     rolled = rolling_mean(labelled, ["total"], order=GAME_ORDER, n=n)
     survivors = rolled.where(F.col("total_10").isNotNull())
     nxt = next_values(survivors, cols=("team_opp", "date"), order=GAME_ORDER)
