@@ -15,10 +15,11 @@ from tipoff.streaming.sources import read_stream
 from tipoff.jobs.crawl import APPEND_PAGES_SQL
 
 
-def attempt_stream(spark: SparkSession, root: str) -> DataFrame:
+def attempt_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """Fetch attempts of both page tables as one stream, box-score rows with kind 'boxscore'."""
     cols = ["page_id", "kind", "league", "url", "page_key", "status", "fetched_at", "html"]
-    crawl = read_stream(spark, root, "crawl_pages").select(*cols)
-    box = read_stream(spark, root, "boxscore_pages").withColumn("kind", F.lit("boxscore")).select(*cols)
+    crawl = read_stream(spark, root, "crawl_pages", max_files).select(*cols)
+    box = read_stream(spark, root, "boxscore_pages", max_files).withColumn("kind", F.lit("boxscore")).select(*cols)
     return crawl.unionByName(box)
 
 
