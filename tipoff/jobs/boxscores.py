@@ -52,7 +52,7 @@ def extract_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def line_scores(spark: SparkSession, root: str) -> DataFrame:
     """Team code and final points per line-score row."""
-    cells = extract.table_cells(_stored(spark, root), r"^line_score$")
+    cells = extract.table_cells(_stored(spark, root), r"^line_score$", nav_position=None)
     return extract.line_scores(cells)
 
 
@@ -70,7 +70,7 @@ def box_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def coerce_numeric(spark: SparkSession, root: str) -> DataFrame:
     """Numeric value of every distinct stat-cell text of the box-score tables."""
-    cells = extract.box_cells(extract.table_cells(_stored(spark, root)))
+    cells = extract.box_cells(extract.table_cells(_stored(spark, root), nav_position=None))
     texts = cells.where((F.col("col_idx") >= 1) & F.col("text").isNotNull()).select("text").distinct()
     return texts.select("text", _coerce(F.col("text")).alias("value"))
 

@@ -28,6 +28,9 @@ BOX_TABLE_PATTERN = r"^box-(.+)-game-(basic|advanced)$"
 # The navigation block whose second link names the season.
 NAV_ID = "bottom_nav_container"
 
+# Table id under which ``table_cells`` reports the navigation link (not a valid HTML id).
+NAV_ROW = "(navigation link)"
+
 
 def _strings(batch: pa.RecordBatch, name: str) -> list:
     return batch.column(batch.schema.get_field_index(name)).to_pylist()
@@ -164,14 +167,19 @@ CELL_SCHEMA = ("page_key string, table_id string, row_idx int, col_idx int, head
                "label string, n_rows int")
 
 
-def _cells_task(id_pattern: str, removed: frozenset[str]):
+def _cells_task(id_pattern: str, removed: frozenset[str], nav_position: int | None):
     wanted = re.compile(id_pattern)
 
     def run(batches):
         for batch in batches:
             cols = {c: [] for c in ("page_key", "table_id", "row_idx", "col_idx", "header", "text", "label", "n_rows")}
             for key, text in zip(_strings(batch, "page_key"), _strings(batch, "html")):
-                reader = H.read_page(text, tables=True)
+                reader = H.read_page(text, fragment_id=NAV_ID if nav_position is not None else None, tables=True)
+                if nav_position is not None:
+                    links = H.page_anchors(reader.fragment) if reader.fragment is not None else []
+                    for c, v in zip(cols, (key, NAV_ROW, 0, 0, None,
+                                           links[nav_position] if len(links) > nav_position else None, None, 0)):
+                        cols[c].append(v)
                 for table in H.first_tables(reader, closed_only=True):
                     if not wanted.search(table.table_id):
                         continue
@@ -200,17 +208,28 @@ def _cells_task(id_pattern: str, removed: frozenset[str]):
 
 
 def table_cells(pages: DataFrame, id_pattern: str = TABLE_ID_PATTERN,
-                classes: tuple[str, ...] = HEADER_ROW_CLASSES) -> DataFrame:
+                classes: tuple[str, ...] = HEADER_ROW_CLASSES, nav_position: int | None = 1) -> DataFrame:
     """Cells of the wanted tables with their header, the row's label and the
     table's body row count (so later steps know which row is last without a
-    second grouping)."""
+    second grouping).
+
+    The same pass also reads the navigation block: each page gets one row
+    with table id ``NAV_ROW`` whose text is the href of the anchor at
+    ``nav_position`` (NULL if missing), so the season needs no second parse.
+    """
     ship_package(pages.sparkSession)
-    return pages.select("page_key", "html").mapInArrow(_cells_task(id_pattern, frozenset(classes)), CELL_SCHEMA)
+    task = _cells_task(id_pattern, frozenset(classes), nav_position)
+    return pages.select("page_key", "html").mapInArrow(task, CELL_SCHEMA)
+
+
+def season_from_cells(cells: DataFrame) -> DataFrame:
+    """Season per page from the navigation row of ``table_cells``."""
+    return cells.where(F.col("table_id") == NAV_ROW).select("page_key", season_from_href(F.col("text")).alias("season"))
 
 
 def extract_tables(pages: DataFrame, id_pattern: str = TABLE_ID_PATTERN) -> DataFrame:
     """Cells of the line-score and box-score tables, one row per position."""
-    return table_cells(pages, id_pattern).select("page_key", "table_id", "row_idx", "col_idx", "header", "text")
+    return table_cells(pages, id_pattern, nav_position=None).select("page_key", "table_id", "row_idx", "col_idx", "header", "text")
 
 
 def line_scores(cells: DataFrame) -> DataFrame:

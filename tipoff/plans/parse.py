@@ -55,7 +55,7 @@ def quarantine_pages(pages: DataFrame, cells: DataFrame, schema: list[str] | Non
         .join(heads, ["page_key", "team", "stat"], "left_anti")
         .select("page_key").distinct().withColumn("_stat_missing", F.lit(True))
     )
-    season = extract.page_season(pages)
+    season = extract.season_from_cells(cells)
     date = extract.page_date(pages)
     checks = (
         pages.select("page_key")
@@ -89,7 +89,7 @@ def build_games(pages: DataFrame, cells: DataFrame) -> DataFrame:
     wide = summary.join(scored, ["page_key", "team"])
     side_cols = list(schema) + ["team", "total", "home"]
     paired = games.pair_opponent(wide.select("page_key", *[F.col(f"`{c}`") for c in side_cols]), cols=side_cols)
-    dated = paired.join(extract.page_season(pages), "page_key").join(extract.page_date(pages), "page_key")
+    dated = paired.join(extract.season_from_cells(cells), "page_key").join(extract.page_date(pages), "page_key")
     out = games.flag_winner(dated)
     opp = [f"{c}_opp" for c in side_cols]
     return out.select("page_key", *[F.col(f"`{c}`") for c in side_cols + opp], "season", "date", "won")
