@@ -110,7 +110,7 @@ def test_hand_made_page_parses(spark, hand_page):
     cells = extract.table_cells(hand_page)
     scores = {(r["side"], r["team"], r["total"]) for r in extract.line_scores(cells).collect()}
     assert scores == {(0, "AAA", 99), (1, "HHH", 102)}
-    stats = extract.box_stats(cells, extract.line_scores(cells))
+    stats = extract.box_stats(cells)
     totals = {(r["team"], r["stat"]): r["value"] for r in games.team_totals(stats).collect()}
     maxes = {(r["team"], r["stat"]): r["value"] for r in games.player_maxes(stats).collect()}
     assert totals[("AAA", "mp")] == 240 and totals[("AAA", "ft%")] == pytest.approx(0.813)

@@ -59,7 +59,7 @@ def line_scores(spark: SparkSession, root: str) -> DataFrame:
 def _stats(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     cells = _cells(spark, root)
     scores = extract.line_scores(cells)
-    return extract.box_stats(cells, scores), scores
+    return extract.box_stats(cells), scores
 
 
 def box_stats(spark: SparkSession, root: str) -> DataFrame:

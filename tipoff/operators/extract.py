@@ -164,45 +164,41 @@ def drop_header_rows(pages: DataFrame, classes: tuple[str, ...] = HEADER_ROW_CLA
 
 
 CELL_SCHEMA = ("page_key string, table_id string, row_idx int, col_idx int, header string, text string, "
-               "label string, n_rows int")
+               "label string, n_rows int, listed boolean")
 
 
 def _cells_task(id_pattern: str, removed: frozenset[str], nav_position: int | None):
     wanted = re.compile(id_pattern)
+    box_id = re.compile(BOX_TABLE_PATTERN)
+    names = ("page_key", "table_id", "row_idx", "col_idx", "header", "text", "label", "n_rows", "listed")
 
     def run(batches):
         for batch in batches:
-            cols = {c: [] for c in ("page_key", "table_id", "row_idx", "col_idx", "header", "text", "label", "n_rows")}
+            cols = {c: [] for c in names}
             for key, text in zip(_strings(batch, "page_key"), _strings(batch, "html")):
                 reader = H.read_page(text, fragment_id=NAV_ID if nav_position is not None else None, tables=True)
                 if nav_position is not None:
                     links = H.page_anchors(reader.fragment) if reader.fragment is not None else []
-                    for c, v in zip(cols, (key, NAV_ROW, 0, 0, None,
-                                           links[nav_position] if len(links) > nav_position else None, None, 0)):
+                    nav = links[nav_position] if len(links) > nav_position else None
+                    for c, v in zip(names, (key, NAV_ROW, 0, 0, None, nav, None, 0, None)):
                         cols[c].append(v)
-                for table in H.first_tables(reader, closed_only=True):
-                    if not wanted.search(table.table_id):
-                        continue
-                    header, body = H.header_and_body(table, removed)
+                tables = [t for t in H.first_tables(reader, closed_only=True) if wanted.search(t.table_id)]
+                parsed = {t.table_id: H.header_and_body(t, removed) for t in tables}
+                line = parsed.get("line_score")
+                teams = {r[0] for r in line[1] if r} if line else set()
+                for table in tables:
+                    header, body = parsed[table.table_id]
+                    m = box_id.search(table.table_id)
+                    listed = (m.group(1) in teams) if m else None
                     n_rows = len(body)
                     for r, cells in enumerate(body):
                         label = cells[0] if cells else None
                         for c, value in enumerate(cells):
-                            cols["page_key"].append(key)
-                            cols["table_id"].append(table.table_id)
-                            cols["row_idx"].append(r)
-                            cols["col_idx"].append(c)
-                            cols["header"].append(header[c])
-                            cols["text"].append(value)
-                            cols["label"].append(label)
-                            cols["n_rows"].append(n_rows)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(cols["page_key"], pa.string()), pa.array(cols["table_id"], pa.string()),
-                 pa.array(cols["row_idx"], pa.int32()), pa.array(cols["col_idx"], pa.int32()),
-                 pa.array(cols["header"], pa.string()), pa.array(cols["text"], pa.string()),
-                 pa.array(cols["label"], pa.string()), pa.array(cols["n_rows"], pa.int32())],
-                names=list(cols),
-            )
+                            for name, v in zip(names, (key, table.table_id, r, c, header[c], value, label, n_rows, listed)):
+                                cols[name].append(v)
+            types = (pa.string(), pa.string(), pa.int32(), pa.int32(), pa.string(), pa.string(), pa.string(),
+                     pa.int32(), pa.bool_())
+            yield pa.RecordBatch.from_arrays([pa.array(cols[c], t) for c, t in zip(names, types)], names=list(names))
 
     return run
 
@@ -249,10 +245,14 @@ def box_cells(cells: DataFrame) -> DataFrame:
     })
 
 
-def box_stats(cells: DataFrame, scores: DataFrame) -> DataFrame:
-    """Numeric box-score values of the line-score teams, one row per stat cell."""
-    teams = scores.select("page_key", "team").where(F.col("team").isNotNull()).distinct()
-    box = box_cells(cells).where(F.col("col_idx") >= 1).join(teams, ["page_key", "team"], "left_semi")
+def box_stats(cells: DataFrame) -> DataFrame:
+    """Numeric box-score values of the line-score teams, one row per stat cell.
+
+    Whether a table's team is in the page's line score is decided in the
+    parse itself, where both tables are at hand, so no cell is shuffled to
+    join it with the line score.
+    """
+    box = box_cells(cells).where((F.col("col_idx") >= 1) & F.col("listed"))
     return box.select(
         "page_key", "team", "kind", "row_idx", "col_idx",
         F.col("label").alias("player"),

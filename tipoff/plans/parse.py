@@ -18,7 +18,7 @@ from tipoff.operators import extract, games
 def scored_teams(cells: DataFrame) -> DataFrame:
     """(page_key, team, total, home) for teams with box scores and a two-row line score."""
     scores = extract.line_scores(cells)
-    stats = extract.box_stats(cells, scores)
+    stats = extract.box_stats(cells)
     summary_keys = stats.select("page_key", "team").distinct()
     return games.attach_score(summary_keys, scores)
 
@@ -31,7 +31,7 @@ def schema_list(stats: DataFrame, scores: DataFrame) -> list[str]:
 def quarantine_pages(pages: DataFrame, cells: DataFrame, schema: list[str] | None = None) -> DataFrame:
     """Pages that fail a check, with the first failing reason in check order."""
     scores = extract.line_scores(cells)
-    stats = extract.box_stats(cells, scores)
+    stats = extract.box_stats(cells)
     if schema is None:
         schema = schema_list(stats, scores)
     base = [s for s in schema if not s.endswith("_max")]
@@ -80,7 +80,7 @@ def build_games(pages: DataFrame, cells: DataFrame) -> DataFrame:
     """Two rows per game: own stats, maxes, team, points and venue, the same for the
     opponent with '_opp', then season, date and result."""
     scores = extract.line_scores(cells)
-    stats = extract.box_stats(cells, scores)
+    stats = extract.box_stats(cells)
     schema = schema_list(stats, scores)
     bad = quarantine_pages(pages, cells, schema).select("page_key")
     summary = games.team_summary(games.team_totals(stats), games.player_maxes(stats), schema)
