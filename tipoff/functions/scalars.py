@@ -11,13 +11,18 @@ ARCHIVE_HOST = "https://www.hoopsarchive.example"
 # A plain decimal number: optional sign, digits with an optional fraction, or a bare fraction.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PADDED_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
 
 def coerce_numeric(text: Column) -> Column:
     """Cell text as a number: thousands commas removed, surrounding space trimmed;
-    anything other than a plain decimal (clock minutes, words, '1d', 'NaN') is NULL."""
-    cleaned = F.regexp_replace(F.regexp_replace(text, ",", ""), r"^\s+|\s+$", "")
-    return F.when(cleaned.rlike(PLAIN_NUMBER), cleaned.try_cast("double"))
+    anything other than a plain decimal (clock minutes, words, '1d', 'NaN') is NULL.
+
+    One plain replace and one anchored match; the cast itself trims the
+    surrounding white space the match allows.
+    """
+    cleaned = F.replace(text, F.lit(","), F.lit(""))
+    return F.when(cleaned.rlike(PADDED_NUMBER), cleaned.try_cast("double"))
 
 
 def to_int(text: Column) -> Column:

@@ -17,9 +17,10 @@ def _stored(spark: SparkSession, root: str) -> DataFrame:
     return store.scan_pages(read_table(spark, root, "boxscore_pages"))
 
 
-def _cells(spark: SparkSession, root: str) -> DataFrame:
-    """Table cells of the stored pages, kept for the jobs that read them twice."""
-    return extract.table_cells(_stored(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+def _cells(spark: SparkSession, root: str, reused: bool = True) -> DataFrame:
+    """Table cells of the stored pages; kept (memory, then disk) when a job reads them twice."""
+    cells = extract.table_cells(_stored(spark, root))
+    return cells.persist(StorageLevel.MEMORY_AND_DISK) if reused else cells
 
 
 def scan_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -56,15 +57,15 @@ def line_scores(spark: SparkSession, root: str) -> DataFrame:
     return extract.line_scores(cells)
 
 
-def _stats(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    cells = _cells(spark, root)
+def _stats(spark: SparkSession, root: str, reused: bool = True) -> tuple[DataFrame, DataFrame]:
+    cells = _cells(spark, root, reused)
     scores = extract.line_scores(cells)
     return extract.box_stats(cells), scores
 
 
 def box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Numeric box-score values per team, table kind, player row and stat."""
-    stats, _ = _stats(spark, root)
+    stats, _ = _stats(spark, root, reused=False)
     return stats.drop("n_rows")
 
 
@@ -95,13 +96,13 @@ FROM (SELECT DISTINCT page_key FROM boxscore_pages
 
 def team_totals(spark: SparkSession, root: str) -> DataFrame:
     """Team-total value of each stat, read from each table's last row."""
-    stats, _ = _stats(spark, root)
+    stats, _ = _stats(spark, root, reused=False)
     return games.team_totals(stats)
 
 
 def player_maxes(spark: SparkSession, root: str) -> DataFrame:
     """Best single-player value of each stat per team, game and table kind."""
-    stats, _ = _stats(spark, root)
+    stats, _ = _stats(spark, root, reused=False)
     return games.player_maxes(stats)
 
 
