@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tipoff.functions import html as H
 from tipoff.functions.scalars import coerce_numeric, date_from_key, season_from_href, to_int
-from tipoff.session import ship_package, spread
+from tipoff.session import ship_package, spread_small
 
 # Class tokens of repeated header rows inside box-score tables.
 HEADER_ROW_CLASSES = ("over_header", "thead")
@@ -59,7 +59,8 @@ def _anchor_task(key_cols: list[str], html_col: str):
 def anchors(pages: DataFrame, keys: list[str], html: str = "html") -> DataFrame:
     """One row per ``<a>`` start tag: the keys, its position and its href."""
     ship_package(pages.sparkSession)
-    base = spread(pages.select(*keys, html))
+    base = pages.select(*keys, html)
+    base = spread_small(base, base)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in base.schema.fields if f.name in keys)
     return base.mapInArrow(_anchor_task(list(keys), html), f"{schema}, pos int, href string")
 
@@ -91,7 +92,8 @@ def select_fragment(pages: DataFrame, element_id: str = NAV_ID) -> DataFrame:
     the de-duplication carries fragments, not whole pages.
     """
     ship_package(pages.sparkSession)
-    ok = spread(pages.where((F.col("status") == 200) & F.col("html").isNotNull()).select("page_id", "page_key", "html"))
+    ok = pages.where((F.col("status") == 200) & F.col("html").isNotNull()).select("page_id", "page_key", "html")
+    ok = spread_small(ok, ok)
     frags = ok.mapInArrow(_fragment_task(element_id), "page_id bigint, page_key string, fragment string")
     return frags.dropDuplicates(["page_id"])
 

@@ -110,19 +110,23 @@ def wide_plan(spark: SparkSession):
             spark.conf.set(key, old)
 
 
-def parse_parallelism(df) -> int:
-    """Partitions for a CPU-heavy per-row pass: at least one per core.
+def estimated_bytes(df) -> int:
+    """The optimizer's size estimate of a DataFrame's plan."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread_small(df, source, bytes_per_task: int = 64 << 20):
+    """Spread ``df`` over one task per core when ``source`` is small.
 
     Byte-based sizing (file splits, adaptive coalescing) suits scans and
     joins, but parsing costs time per page, so a small input of large pages
-    would otherwise run on a single core.
+    would otherwise be coalesced onto a single core.  An input large enough
+    to fill every core with byte-sized partitions is left alone, so it is
+    shuffled only once.
     """
     sc = df.sparkSession.sparkContext
-    return max(df.rdd.getNumPartitions(), sc.defaultParallelism)
-
-
-def spread(df):
-    """Round-robin the rows over more tasks when the input has fewer partitions than cores."""
-    sc = df.sparkSession.sparkContext
-    n = df.rdd.getNumPartitions()
-    return df.repartition(sc.defaultParallelism) if n < sc.defaultParallelism else df
+    if estimated_bytes(source) < sc.defaultParallelism * bytes_per_task:
+        # Round-robin: a hash repartition on the key just aggregated would be
+        # dropped as redundant and then coalesced again.
+        return df.repartition(sc.defaultParallelism)
+    return df

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.session import parse_parallelism
+from tipoff.session import spread_small
 from tipoff.sources.tables import read_table
 
 STORE_COLUMNS = ["kind", "page_key", "page_id", "url", "fetched_at", "html"]
@@ -33,16 +33,13 @@ def read_attempts(spark: SparkSession, root: str) -> DataFrame:
     return attempts(read_table(spark, root, "crawl_pages"), read_table(spark, root, "boxscore_pages"))
 
 
-def first_success(df: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
+def first_success(df: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the successful attempt with the smallest (fetched_at, page_id).
 
-    With ``partitions`` the attempts are hash-partitioned by key into that
-    many tasks first, so a CPU-heavy pass over the result (page parsing)
-    keeps that parallelism instead of inheriting byte-based coalescing.
+    ``min_by`` aggregates partially inside each task first, so even a key
+    fetched a great many times leaves each task as a single row.
     """
     order = F.struct("fetched_at", "page_id")
-    if partitions:
-        df = df.where(succeeded()).repartition(partitions, *keys)
     payload = F.struct("page_id", "url", "fetched_at", "html")
     win = df.where(succeeded()).groupBy(*keys).agg(F.min_by(payload, order).alias("_w"))
     return win.select(*keys, "_w.page_id", "_w.url", "_w.fetched_at", "_w.html")
@@ -56,7 +53,8 @@ def store_view(attempt_rows: DataFrame) -> DataFrame:
 def scan_pages(boxscore_pages: DataFrame) -> DataFrame:
     """Stored box-score pages the parse job reads: keys ending in '.html'."""
     pages = boxscore_pages.where(F.col("page_key").endswith(".html"))
-    return first_success(pages, ["page_key"], parse_parallelism(pages)).select("page_key", "page_id", "url", "html")
+    stored = first_success(pages, ["page_key"]).select("page_key", "page_id", "url", "html")
+    return spread_small(stored, pages)
 
 
 def append_pages(fetched: DataFrame, path: str) -> DataFrame:
