@@ -134,3 +134,19 @@ def test_forward_select_matches_brute_force(spark):
         chosen.append(best)
         assert got[step].feature == f"f{best}"
         assert got[step].score == pytest.approx(best_score)
+
+
+def test_forward_select_chunked_passes_agree(spark, monkeypatch):
+    from tipoff.operators import selection
+
+    rng = np.random.default_rng(3)
+    n, p = 120, 5
+    x = rng.random((n, p))
+    y = np.where(x[:, 2] + 0.2 * rng.random(n) > 0.6, 1, 0)
+    rows = [(i, int(y[i]), *map(float, x[i])) for i in range(n)]
+    df = spark.createDataFrame(rows, "k long, y int, " + ", ".join(f"f{j} double" for j in range(p)))
+    cands = [f"f{j}" for j in range(p)]
+    whole = forward_select(df, cands, "y", ["k"], k=2, classes=(0, 1))
+    monkeypatch.setattr(selection, "MAX_BROADCAST_BYTES", 1)
+    chunked = forward_select(df, cands, "y", ["k"], k=2, classes=(0, 1))
+    assert [(s.feature, s.score) for s in whole] == [(s.feature, s.score) for s in chunked]

@@ -23,6 +23,9 @@ REDUNDANT_COLUMNS = ("mp_adv", "mp_adv_opp", "index_opp")
 # Free-throw percentages, missing when a team took no free throws.
 FREE_THROW_PCT_COLUMNS = ("ft_pct", "ft_pct_max", "ft_pct_opp", "ft_pct_max_opp")
 
+# Largest driver-built lookup table (rows) that is broadcast rather than joined.
+MAX_BROADCAST_ROWS = 1_000_000
+
 # Columns that describe a row rather than measure it; never model features.
 NON_FEATURE_COLUMNS = ("row_no", "season", "date", "won", "target", "team", "team_opp")
 
@@ -70,8 +73,11 @@ def indexed(df: DataFrame, order: Sequence[str], name: str = "pos") -> tuple[Dat
         offsets.append((part, total))
         total += cnt
     off_df = spark.createDataFrame(offsets or [(0, 0)], "_part long, _off long")
+    # One row per partition: broadcast while that stays small, else an ordinary join.
+    if len(offsets) <= MAX_BROADCAST_ROWS:
+        off_df = F.broadcast(off_df)
     out = (
-        tagged.join(F.broadcast(off_df), "_part")
+        tagged.join(off_df, "_part")
         .withColumn(name, (F.col("_off") + F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))).cast("long"))
         .drop("_mid", "_part", "_off")
     )

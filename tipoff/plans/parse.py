@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipoff.operators import extract, games
+from tipoff.operators.cleaning import MAX_BROADCAST_ROWS
 
 
 def scored_teams(cells: DataFrame) -> DataFrame:
@@ -50,8 +51,10 @@ def quarantine_pages(pages: DataFrame, cells: DataFrame, schema: list[str] | Non
     )
     heads = box.where(F.col("col_idx") >= 1).select("page_key", "team", F.lower("header").alias("stat")).distinct()
     wanted = spark.createDataFrame([(s,) for s in base], "stat string")
+    if len(base) <= MAX_BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
     missing = (
-        teams.crossJoin(F.broadcast(wanted))
+        teams.crossJoin(wanted)
         .join(heads, ["page_key", "team", "stat"], "left_anti")
         .select("page_key").distinct().withColumn("_stat_missing", F.lit(True))
     )
