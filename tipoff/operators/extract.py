@@ -56,11 +56,16 @@ def _anchor_task(key_cols: list[str], html_col: str):
     return run
 
 
-def anchors(pages: DataFrame, keys: list[str], html: str = "html") -> DataFrame:
-    """One row per ``<a>`` start tag: the keys, its position and its href."""
+def anchors(pages: DataFrame, keys: list[str], html: str = "html", spread: bool = True) -> DataFrame:
+    """One row per ``<a>`` start tag: the keys, its position and its href.
+
+    ``spread`` spreads a small batch input over the cores; streaming inputs
+    pass False and keep the partitioning of their micro-batches.
+    """
     ship_package(pages.sparkSession)
     base = pages.select(*keys, html)
-    base = spread_small(base, base)
+    if spread:
+        base = spread_small(base, base)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in base.schema.fields if f.name in keys)
     return base.mapInArrow(_anchor_task(list(keys), html), f"{schema}, pos int, href string")
 
