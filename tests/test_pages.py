@@ -160,3 +160,19 @@ def test_coerce_numeric_rules(spark):
     got = {r["text"]: r["v"] for r in df.select("text", coerce_numeric(F.col("text")).alias("v")).collect()}
     assert got[".512"] == 0.512 and got["+5"] == 5 and got["-1.0"] == -1 and got["1,204"] == 1204 and got[" 12 "] == 12
     assert all(got[t] is None for t in texts[5:])
+
+
+def test_select_fragment_exact_source(spark):
+    # Made-up pages: a decoy id inside a comment, nested divs, and an element never closed.
+    inner = '<div class="x"><a href="/l/X_2019_games.html">s</a><div>n</div></div><a HREF="/t/A/2019_games.html">t</a>'
+    pages = spark.createDataFrame(
+        [(1, "a.html", 200, '<!-- <div id="bottom_nav_container">no</div> --><div id="bottom_nav_container">'
+          + inner + "</div><p>after</p>"),
+         (2, "b.html", 200, '<div id="bottom_nav_container"><a href="/x">x</a>'),
+         (3, "c.html", 200, "<div>nothing</div>")],
+        "page_id long, page_key string, status int, html string",
+    )
+    got = {r["page_id"]: r["fragment"] for r in extract.select_fragment(pages).collect()}
+    assert got == {1: inner, 2: None, 3: None}
+    season = {r["page_key"]: r["season"] for r in extract.page_season(pages).collect()}
+    assert season == {"a.html": 2019, "b.html": None, "c.html": None}
