@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, data_root
 from tipoff.jobs import boxscores, crawl, streams
 from tipoff.operators import extract, games, links
+from tipoff.plans import crawl as crawl_plan
 from tipoff.plans import parse
 from tipoff.sources import pages as store
 
@@ -176,3 +178,80 @@ def test_select_fragment_exact_source(spark):
     assert got == {1: inner, 2: None, 3: None}
     season = {r["page_key"]: r["season"] for r in extract.page_season(pages).collect()}
     assert season == {"a.html": 2019, "b.html": None, "c.html": None}
+
+
+def _pages_frame(spark, *texts):
+    rows = [(i, "index", f"k{i}", 200, t) for i, t in enumerate(texts)]
+    return spark.createDataFrame(rows, "page_id long, kind string, page_key string, status int, html string")
+
+
+def test_odd_markup_loses_nothing(spark):
+    # Made-up pages: an unknown marked section, and a page cut off inside a comment.
+    pages = _pages_frame(spark, '<a href="/1">a</a><![foo[x]]><a href="/2">b</a>', '<a href="/3">c</a><!-- <a href="/no">',
+                         '<script>"<!--"</script><a href="/4">d</a>')
+    got = [(r["page_id"], r["href"]) for r in extract.extract_links(pages).orderBy("page_id", "pos").collect()]
+    assert got == [(0, "/1"), (0, "/2"), (1, "/3"), (2, "/4")]
+
+
+def test_row_goes_on_after_a_nested_table(spark):
+    text = '<table id="t"><tr><td>a</td><td><table><tr><td>in</td></tr></table></td><td>c</td></tr></table>'
+    pages = spark.createDataFrame([("k", text)], "page_key string, html string")
+    cells = extract.extract_tables(pages, "^t$").orderBy("col_idx").collect()
+    assert [c["text"] for c in cells] == ["a", "", "c"]
+
+
+def test_jobs_see_pages_stored_since(spark, sf_small, tmp_path):
+    table = tmp_path / "boxscore_pages.parquet"
+    table.mkdir()
+    rows = pq.read_table(f"{sf_small}/boxscore_pages.parquet")
+    keys = sorted(set(rows["page_key"].to_pylist()))
+    early = [k in keys[: len(keys) // 2] for k in rows["page_key"].to_pylist()]
+    pq.write_table(rows.filter(early), table / "a.parquet")
+    jobs = [boxscores.stat_schema, boxscores.box_stats, boxscores.team_totals, boxscores.player_maxes,
+            boxscores.attach_score, boxscores.pair_opponent, boxscores.flag_winner, boxscores.build_games]
+    before = [job(spark, str(tmp_path)).count() for job in jobs]
+    pq.write_table(rows.filter([not e for e in early]), table / "b.parquet")
+    after = [job(spark, str(tmp_path)).count() for job in jobs]
+    assert after == [job(spark, sf_small).count() for job in jobs]
+    assert all(a > b for a, b in zip(after[1:], before[1:]))
+
+
+def test_walk_goes_on_until_nothing_new(spark):
+    # A made-up chain of twenty pages, each linking the next.
+    host = "https://www.hoopsarchive.example"
+    seed = links.seed_urls(spark.createDataFrame(
+        [("AAA", None, 2018, 2018)], "league_code string, conference string, first_season int, last_season int")).first()["url"]
+    urls = [seed] + [f"{host}/p{i}" for i in range(1, 21)]
+    rows = [(i, "index", u, f"p{i}", 200, f'<a href="/p{i + 1}">n</a>') for i, u in enumerate(urls[:-1])]
+    crawled = spark.createDataFrame(rows, "page_id long, kind string, url string, page_key string, status int, html string")
+    leagues = spark.createDataFrame([("AAA", None, 2018, 2018)],
+                                    "league_code string, conference string, first_season int, last_season int")
+    found = crawl_plan.reachable_pages(leagues, crawled, crawled.limit(0)).collect()
+    assert {r["url"]: r["depth"] for r in found} == {u: i for i, u in enumerate(urls)}
+
+
+def test_quarantine_reasons_for_tables_stats_and_season(spark):
+    # The made-up page with one table, one stat or the navigation block taken out.
+    broken = {"20171018HHH.html": PAGE.replace('id="box-HHH-game-advanced"', 'id="other"'),
+              "20171019HHH.html": PAGE[: PAGE.index('id="box-HHH')] + PAGE[PAGE.index('id="box-HHH'):].replace("<th>FG</th>", "<th>X</th>", 1),
+              "20171020HHH.html": PAGE.replace("bottom_nav_container", "gone")}
+    pages = spark.createDataFrame([("20171017HHH.html", PAGE), *broken.items()], "page_key string, html string")
+    out = {r["page_key"]: r["reason"] for r in parse.quarantine_pages(pages, extract.table_cells(pages)).collect()}
+    assert out == dict(zip(broken, ("table", "stat", "season")))
+
+
+def test_prediction_from_pages_counts(spark, sf_mid, tmp_path):
+    out = str(tmp_path / "run")
+    row = boxscores.predict_from_pages(spark, sf_mid, out).first()
+    assert row["n_team_games"] == 2 * (row["n_pages"] - row["n_quarantined"]) > 0
+    assert spark.read.parquet(f"{out}/team_games").count() == row["n_team_games"]
+    assert spark.read.parquet(f"{out}/matchups").count() == row["n_matchups"] > 0
+
+
+def test_stored_page_jobs_take_a_path(spark, sf_small, tmp_path):
+    path = str(tmp_path / "store")
+    assert crawl.append_pages(spark, sf_small, path).count() == crawl.append_pages(spark, sf_small, path).count() > 0
+    for name in ("page_store_stream", "frontier_stream", "rolling_form_stream"):
+        base = str(tmp_path / name)
+        first, again = (sorted(map(str, getattr(streams, name)(spark, sf_small, base).collect())) for _ in range(2))
+        assert first == again

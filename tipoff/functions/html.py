@@ -71,6 +71,7 @@ class PageReader(HTMLParser):
         self._frag_done = fragment_id is None
         self.tables: list[Table] = []
         self._open: list[Table] = []
+        self._outer: list[tuple[Row | None, Cell | None]] = []
         self._row: Row | None = None
         self._cell: Cell | None = None
         self._seq = 0
@@ -88,6 +89,15 @@ class PageReader(HTMLParser):
         self._close_cell()
         self._row = None
 
+    def parse_marked_section(self, i, report=1):
+        """``<![...]>`` outside foreign content is a comment up to the next ``>``."""
+        return self.parse_bogus_comment(i)
+
+    def parse_comment(self, i, report=1):
+        """A comment that is never closed runs to the end of the page."""
+        end = super().parse_comment(i, report)
+        return end if end >= 0 else len(self.rawdata)
+
     def handle_starttag(self, tag, attrs):
         if self._want_anchors and tag == "a":
             href = None
@@ -115,6 +125,8 @@ class PageReader(HTMLParser):
                 if k == "id":
                     tid = v
                     break
+            # The row around a nested table goes on after it.
+            self._outer.append((self._row, self._cell))
             self._close_row()
             table = Table(tid, seq=self._seq)
             self._seq += 1
@@ -171,6 +183,7 @@ class PageReader(HTMLParser):
             table = self._open.pop()
             table.closed = True
             self.tables.append(table)
+            self._row, self._cell = self._outer.pop()
         elif tag in _SECTIONS:
             self._close_row()
             self._open[-1].section = None
@@ -184,10 +197,7 @@ class PageReader(HTMLParser):
             self._cell.parts.append(data)
 
     def finish(self) -> "PageReader":
-        try:
-            self.close()
-        except Exception:
-            pass
+        self.close()
         self._close_row()
         while self._open:
             self.tables.append(self._open.pop())
@@ -196,12 +206,9 @@ class PageReader(HTMLParser):
 
 def read_page(text: str | None, fragment_id: str | None = None, tables: bool = False,
               anchors: bool = False) -> PageReader:
-    reader = PageReader(text or "", fragment_id, tables, anchors)
-    if text:
-        try:
-            reader.feed(text)
-        except Exception:
-            pass
+    text = text or ""
+    reader = PageReader(text, fragment_id, tables, anchors)
+    reader.feed(text)
     return reader.finish()
 
 

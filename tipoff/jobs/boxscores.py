@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.functions.scalars import coerce_numeric as _coerce
 from tipoff.operators import extract, games
 from tipoff.plans import parse as parse_plan
+from tipoff.plans import predict as predict_plan
+from tipoff.session import scratch_path
 from tipoff.sources import pages as store
 from tipoff.sources.tables import read_table
 
@@ -18,9 +19,16 @@ def _stored(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _cells(spark: SparkSession, root: str, reused: bool = True) -> DataFrame:
-    """Table cells of the stored pages; kept (memory, then disk) when a job reads them twice."""
+    """Table cells of the stored pages; written to a folder of this run when a job reads them twice.
+
+    A cached plan would also answer later jobs, which then miss pages stored since.
+    """
     cells = extract.table_cells(_stored(spark, root))
-    return cells.persist(StorageLevel.MEMORY_AND_DISK) if reused else cells
+    if not reused:
+        return cells
+    path = scratch_path(spark, "page_cells")
+    cells.write.parquet(path)
+    return spark.read.schema(cells.schema).parquet(path)
 
 
 def scan_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -128,6 +136,15 @@ def flag_winner(spark: SparkSession, root: str) -> DataFrame:
     return games.flag_winner(pair_opponent(spark, root)).select("page_key", "team", "won")
 
 
+def team_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per team and page with every listed stat: its totals and best player values."""
+    cells = _cells(spark, root)
+    stats = extract.box_stats(cells)
+    schema = parse_plan.schema_list(stats, extract.line_scores(cells))
+    summary = parse_plan.complete_summaries(cells, stats, schema)
+    return summary.select("page_key", "team", F.array(*[F.col(f"`{s}`") for s in schema]).cast("array<double>").alias("stats"))
+
+
 def quarantine_pages(spark: SparkSession, root: str) -> DataFrame:
     """Stored pages that cannot yield two complete team rows, with the first reason."""
     return parse_plan.quarantine_pages(_stored(spark, root), _cells(spark, root))
@@ -136,3 +153,13 @@ def quarantine_pages(spark: SparkSession, root: str) -> DataFrame:
 def build_games(spark: SparkSession, root: str) -> DataFrame:
     """The team-game table parsed from the stored pages: two rows per game."""
     return parse_plan.build_games(_stored(spark, root), _cells(spark, root))
+
+
+def predict_from_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stored pages in; counts, accuracy and predictors of the season backtest out.
+
+    The team-game table, the quarantined pages, the model table and the
+    predictions are written below ``out`` (a fresh folder if not given).
+    """
+    out = out or scratch_path(spark, "page_predictions")
+    return predict_plan.predict_from_pages(_stored(spark, root), _cells(spark, root), out)

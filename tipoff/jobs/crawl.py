@@ -54,18 +54,17 @@ def pending_urls(spark: SparkSession, root: str) -> DataFrame:
     return crawl_plan.pending_boxscores(read_table(spark, root, "crawl_pages"), read_table(spark, root, "boxscore_pages"))
 
 
-def crawl_frontier(spark: SparkSession, root: str) -> DataFrame:
-    """Schedule and box-score URLs still to fetch, written to a frontier table."""
+def crawl_frontier(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Schedule and box-score URLs still to fetch, written to the frontier table at ``path``."""
     frontier = crawl_plan.crawl_frontier(read_table(spark, root, "crawl_pages"), read_table(spark, root, "boxscore_pages"))
-    path = scratch_path(spark, "frontier")
+    path = path or scratch_path(spark, "frontier")
     frontier.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
-def append_pages(spark: SparkSession, root: str) -> DataFrame:
-    """The page store after appending every fetch attempt (kept under the checkpoint folder)."""
-    path = scratch_path(spark, "page_store")
-    return store.append_pages(store.read_attempts(spark, root), path)
+def append_pages(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The page store at ``path`` after appending every fetch attempt (a new store if not given)."""
+    return store.append_pages(store.read_attempts(spark, root), path or scratch_path(spark, "page_store"))
 
 
 APPEND_PAGES_SQL = """
@@ -110,8 +109,12 @@ def page_key_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Store keys reached by more than one distinct URL."""
     att = store.read_attempts(spark, root).select("kind", "page_key", "url")
     linked = resolve_links(spark, root).select(F.lit("boxscore").alias("kind"), "page_key", "url")
-    grouped = att.unionByName(linked).groupBy("kind", "page_key").agg(F.array_sort(F.collect_set("url")).alias("urls"))
-    return grouped.where(F.size("urls") >= 2).select(
+    urls = att.unionByName(linked)
+    # Most keys have one URL; only the others' lists are gathered.
+    reused = urls.groupBy("kind", "page_key").agg(F.min("url").alias("lo"), F.max("url").alias("hi")).where("lo < hi")
+    grouped = urls.join(reused, ["kind", "page_key"], "left_semi").groupBy("kind", "page_key").agg(
+        F.array_sort(F.collect_set("url")).alias("urls"))
+    return grouped.select(
         "kind", "page_key", F.size("urls").cast("long").alias("n_urls"), "urls", F.col("urls")[0].alias("kept_url")
     )
 

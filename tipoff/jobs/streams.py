@@ -1,7 +1,7 @@
 """Streaming jobs over the stored tables, run until every stored row is processed.
 
-Each run takes fresh output and checkpoint folders under the session's
-checkpoint root; restarting a query on the same folders resumes it.
+Output and checkpoint lie below ``base``; a run on the same folder resumes
+there and reads only rows that are new.  Without one each run starts afresh.
 """
 
 from __future__ import annotations
@@ -23,26 +23,26 @@ def attempt_stream(spark: SparkSession, root: str, max_files: int | None = None)
     return crawl.unionByName(box)
 
 
-def page_store_stream(spark: SparkSession, root: str) -> DataFrame:
+def page_store_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Page store kept from a stream of fetch attempts."""
-    base = scratch_path(spark, "page_store_stream")
+    base = base or scratch_path(spark, "page_store_stream")
     return page_store.run_store(attempt_stream(spark, root), f"{base}/log", f"{base}/_checkpoint")
 
 
 PAGE_STORE_STREAM_SQL = APPEND_PAGES_SQL
 
 
-def frontier_stream(spark: SparkSession, root: str) -> DataFrame:
+def frontier_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Crawl frontier kept current while fetch attempts stream in."""
     ship_package(spark)
-    base = scratch_path(spark, "frontier_stream")
+    base = base or scratch_path(spark, "frontier_stream")
     return frontier.run_frontier(attempt_stream(spark, root), f"{base}/tables", f"{base}/_checkpoint")
 
 
-def rolling_form_stream(spark: SparkSession, root: str) -> DataFrame:
+def rolling_form_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Each team's current ten-game form per season, kept as game-log rows stream in."""
     ship_package(spark)
-    base = scratch_path(spark, "rolling_form_stream")
+    base = base or scratch_path(spark, "rolling_form_stream")
     games = read_stream(spark, root, "game_log")
     return rolling_form.run_form(games, f"{base}/log", f"{base}/_checkpoint")
 

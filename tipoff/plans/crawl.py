@@ -62,7 +62,7 @@ def link_edges(crawl_pages: DataFrame, host: str = ARCHIVE_HOST) -> DataFrame:
 
 
 def reachable_pages(leagues: DataFrame, crawl_pages: DataFrame, boxscore_pages: DataFrame,
-                    host: str = ARCHIVE_HOST, max_depth: int = 16) -> DataFrame:
+                    host: str = ARCHIVE_HOST) -> DataFrame:
     """Every URL reachable from the seeds with its smallest depth and whether it is stored."""
     checkpoint_root(leagues.sparkSession)
     stored_urls = (
@@ -74,7 +74,7 @@ def reachable_pages(leagues: DataFrame, crawl_pages: DataFrame, boxscore_pages:
     reached = links.seed_urls(leagues, host).select("url").distinct().withColumn("depth", F.lit(0)).checkpoint(eager=True)
     level = reached
     depth = 0
-    while depth < max_depth:
+    while True:
         depth += 1
         nxt = (
             level.join(edges, "url").select(F.col("next_url").alias("url")).distinct()

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipoff.operators.cleaning import (
+    FREE_THROW_PCT_COLUMNS,
     column_stats,
     drop_null_columns,
     drop_redundant,
@@ -40,9 +41,9 @@ def by_team(games: DataFrame) -> DataFrame:
     return games.repartition("team")
 
 
-def labelled_games(games: DataFrame) -> DataFrame:
+def labelled_games(games: DataFrame, free_throws: Sequence[str] = FREE_THROW_PCT_COLUMNS) -> DataFrame:
     """Redundant columns dropped, next-result label appended, free throws filled."""
-    return fill_missing(next_label(drop_redundant(games), order=GAME_ORDER))
+    return fill_missing(next_label(drop_redundant(games), order=GAME_ORDER), free_throws)
 
 
 def clean_games(games: DataFrame) -> DataFrame:
@@ -50,13 +51,13 @@ def clean_games(games: DataFrame) -> DataFrame:
     return drop_null_columns(labelled_games(games))
 
 
-def scaled_games(games: DataFrame) -> tuple[DataFrame, list[str]]:
+def scaled_games(games: DataFrame, free_throws: Sequence[str] = FREE_THROW_PCT_COLUMNS) -> tuple[DataFrame, list[str]]:
     """The cleaned table with its feature columns min-max scaled, and those names.
 
     One statistics pass gives both the null check and the scaling range, so
     the table is read once before the plan is fixed.
     """
-    labelled = labelled_games(games)
+    labelled = labelled_games(games, free_throws)
     with wide_plan(games.sparkSession):
         stats = {r["column"]: r for r in column_stats(labelled).collect()}
     clean = labelled.select(*[q(c) for c in labelled.columns if stats[c]["nulls"] == 0])
@@ -89,9 +90,10 @@ def complete_rows(df: DataFrame, n: int = 10, by: Sequence[str] = ("team", "seas
     return row_in_group(df, by=by, order=GAME_ORDER, name="_game_no").where(F.col("_game_no") >= n).drop("_game_no")
 
 
-def matchup_features(games: DataFrame, n: int = 10) -> DataFrame:
+def matchup_features(games: DataFrame, n: int = 10,
+                     free_throws: Sequence[str] = FREE_THROW_PCT_COLUMNS) -> DataFrame:
     """The model table: cleaned, scaled rows with both sides' form before the next game."""
-    scaled, feats = scaled_games(games)
+    scaled, feats = scaled_games(games, free_throws)
     rolled = attach_rolling(by_team(scaled), feats, n=n)
     kept = complete_rows(rolled, n=n).withColumn(f"won_10", F.col("won_10").cast("int"))
     nxt = next_values(kept, order=GAME_ORDER)

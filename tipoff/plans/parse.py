@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipoff.operators import extract, games
-from tipoff.operators.cleaning import MAX_BROADCAST_ROWS
 
 
 def scored_teams(cells: DataFrame) -> DataFrame:
@@ -29,6 +28,22 @@ def schema_list(stats: DataFrame, scores: DataFrame) -> list[str]:
     return [r["stat"] for r in games.stat_schema(stats, scores).orderBy("pos").collect()]
 
 
+def team_headers(cells: DataFrame, base: list[str]) -> DataFrame:
+    """Per page and team: how many box tables it has, and how many of the ``base`` stats they lack."""
+    box = extract.box_cells(cells)
+    stat = F.when(F.col("col_idx") >= 1, F.lower("header"))
+    wanted = F.array(*[F.lit(s) for s in base]).cast("array<string>")
+    return box.groupBy("page_key", "team").agg(
+        F.size(F.collect_set("kind")).alias("_kinds"), F.size(F.array_except(wanted, F.collect_set(stat))).alias("_missing"))
+
+
+def complete_summaries(cells: DataFrame, stats: DataFrame, schema: list[str]) -> DataFrame:
+    """``team_summary`` of the teams that have both box tables and every listed stat."""
+    headers = team_headers(cells, [s for s in schema if not s.endswith("_max")])
+    summary = games.team_summary(games.team_totals(stats), games.player_maxes(stats), schema)
+    return summary.join(headers.where("_kinds = 2 and _missing = 0"), ["page_key", "team"], "left_semi")
+
+
 def quarantine_pages(pages: DataFrame, cells: DataFrame, schema: list[str] | None = None) -> DataFrame:
     """Pages that fail a check, with the first failing reason in check order."""
     scores = extract.line_scores(cells)
@@ -36,35 +51,20 @@ def quarantine_pages(pages: DataFrame, cells: DataFrame, schema: list[str] | Non
     if schema is None:
         schema = schema_list(stats, scores)
     base = [s for s in schema if not s.endswith("_max")]
-    spark = pages.sparkSession
 
     ls = scores.groupBy("page_key").agg(
         F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("total").isNull()).alias("_null_totals")
     )
     teams = scores.select("page_key", "team").where(F.col("team").isNotNull()).distinct()
-    box = extract.box_cells(cells)
-    kinds = box.select("page_key", "team", "kind").distinct().groupBy("page_key", "team").agg(
-        F.count(F.lit(1)).alias("_kinds")
-    )
-    table_ok = teams.join(kinds, ["page_key", "team"], "left").groupBy("page_key").agg(
-        F.min(F.coalesce("_kinds", F.lit(0))).alias("_min_kinds")
-    )
-    heads = box.where(F.col("col_idx") >= 1).select("page_key", "team", F.lower("header").alias("stat")).distinct()
-    wanted = spark.createDataFrame([(s,) for s in base], "stat string")
-    if len(base) <= MAX_BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    missing = (
-        teams.crossJoin(wanted)
-        .join(heads, ["page_key", "team", "stat"], "left_anti")
-        .select("page_key").distinct().withColumn("_stat_missing", F.lit(True))
-    )
+    tables = teams.join(team_headers(cells, base), ["page_key", "team"], "left").groupBy("page_key").agg(
+        F.min(F.coalesce("_kinds", F.lit(0))).alias("_min_kinds"),
+        F.max(F.coalesce("_missing", F.lit(len(base)))).alias("_missing"))
     season = extract.season_from_cells(cells)
     date = extract.page_date(pages)
     checks = (
         pages.select("page_key")
         .join(ls, "page_key", "left")
-        .join(table_ok, "page_key", "left")
-        .join(missing, "page_key", "left")
+        .join(tables, "page_key", "left")
         .join(season, "page_key", "left")
         .join(date, "page_key", "left")
     )
@@ -72,7 +72,7 @@ def quarantine_pages(pages: DataFrame, cells: DataFrame, schema: list[str] | Non
         F.when(F.coalesce(F.col("_rows"), F.lit(0)) != 2, "line_score")
         .when(F.col("_null_totals") > 0, "line_score")
         .when(F.coalesce(F.col("_min_kinds"), F.lit(0)) < 2, "table")
-        .when(F.col("_stat_missing"), "stat")
+        .when(F.col("_missing") > 0, "stat")
         .when(F.col("season").isNull(), "season")
         .when(F.col("date").isNull(), "date")
     )

@@ -79,5 +79,7 @@ def _read_store(spark: SparkSession, path: str) -> DataFrame | None:
     schema = "page_key string, page_id bigint, url string, fetched_at timestamp, html string, kind string"
     try:
         return spark.read.schema(schema).parquet(path).select(*STORE_COLUMNS)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None

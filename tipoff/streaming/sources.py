@@ -1,14 +1,12 @@
 """Streaming readers of the stored tables and run helpers.
 
-A table stored as one Parquet file is read through a glob that matches just
-that file, since the file source of Structured Streaming watches folders or
-patterns; a table stored as a folder is watched as the folder.
+A table may be one Parquet file or a folder of them.  The file source of
+Structured Streaming watches folders or patterns, so either is named by a
+pattern that matches just it.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,9 +15,7 @@ from tipoff.sources.tables import SCHEMAS, table_path
 
 def stream_path(root: str, name: str) -> str:
     path = table_path(root, name)
-    if os.path.isfile(path):
-        return path[:-1] + f"[{path[-1]}]"
-    return path
+    return path[:-1] + f"[{path[-1]}]"
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
