@@ -59,6 +59,7 @@ def test_encoded_documents_come_back(spark):
     raw = _file("piece_bpe_32k.model")
     rows = [(1, "Some text.\n"), (2, None), (None, ""), (4, " é"), (4, " é")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert all(r["restored"] for r in pieces.encode_texts(docs, raw, verify=True).collect())
     back = pieces.decode_ids(pieces.encode_texts(docs, raw), raw).collect()
     assert sorted(map(str, back)) == sorted(str(r) for r in spark.createDataFrame(
         [(i, t or "") for i, t in rows], "doc_id long, text string").collect())

@@ -54,13 +54,7 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 def sentencepiece_ids(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives the text back."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    documents = _table(spark, root, "documents")
-    ids = stored(sentencepiece.encode_texts(documents, model), "piece-ids")
-    decoded = sentencepiece.decode_ids(ids, model).select("doc_id", F.xxhash64("text").alias("decoded"))
-    original = documents.select("doc_id", F.xxhash64(text_of("text")).alias("original"))
-    same = decoded.join(original, "doc_id").select("doc_id", (F.col("decoded") == F.col("original")).alias("restored"))
-    return ids.join(same, "doc_id")
+    return sentencepiece.encode_texts(_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"), verify=True)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

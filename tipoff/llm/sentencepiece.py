@@ -171,8 +171,13 @@ def pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
-def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``ids`` and ``n_tokens`` of every document's whole text; null counts as empty and has no ids."""
+def encode_texts(docs: DataFrame, model: bytes, verify: bool = False, id_col: str = "doc_id",
+                 text_col: str = "text") -> DataFrame:
+    """``id_col``, ``ids`` and ``n_tokens`` of every document's whole text; null counts as empty and has no ids.
+
+    With ``verify`` the ids are decoded again at once, and ``restored`` tells
+    whether that gave the text back.
+    """
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,11 +185,16 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
             for part in text_slices(batch, "_text"):
                 ids, begins = pieces(model).encode(part.column("_text"))
                 lists = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([part.column("_id"), lists, pa.array(np.diff(begins))], ["_id", "ids", "n_tokens"])
+                columns = {"_id": part.column("_id"), "ids": lists, "n_tokens": pa.array(np.diff(begins))}
+                if verify:
+                    decoded = pa.array(pieces(model).decode(ids, begins), pa.string())
+                    columns["restored"] = pc.equal(decoded, part.column("_text").cast(pa.string()))
+                yield pa.RecordBatch.from_pydict(columns)
 
     texts = docs.select(F.col(id_col).alias("_id"), text_of(text_col).alias("_text"))
     kind = texts.schema["_id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"_id {kind}, ids array<int>, n_tokens long").withColumnRenamed("_id", id_col)
+    schema = f"_id {kind}, ids array<int>, n_tokens long" + ", restored boolean" * verify
+    return texts.mapInArrow(run, schema).withColumnRenamed("_id", id_col)
 
 
 def decode_ids(tokens: DataFrame, model: bytes, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
