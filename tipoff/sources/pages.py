@@ -2,9 +2,9 @@
 
 A fetch attempt succeeds when its status is 200 and it carries HTML.  The
 store keeps, per ``(kind, page_key)``, the successful attempt with the
-smallest ``(fetched_at, page_id)`` and never replaces it.  Picking that row
-is a ``min_by`` aggregation, so each task first reduces its own attempts
-per key before anything is shuffled.
+smallest ``(fetched_at, page_id)`` and never replaces it.  That attempt is
+found on keys and times alone; only then are the pages of the attempts found
+read and shuffled, once, and never sorted.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.session import spread_small
 from tipoff.sources.tables import read_table
 
 STORE_COLUMNS = ["kind", "page_key", "page_id", "url", "fetched_at", "html"]
@@ -33,16 +32,34 @@ def read_attempts(spark: SparkSession, root: str) -> DataFrame:
     return attempts(read_table(spark, root, "crawl_pages"), read_table(spark, root, "boxscore_pages"))
 
 
-def first_success(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the successful attempt with the smallest (fetched_at, page_id).
+def first_attempts(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, ``fetched_at`` and ``page_id`` of its first successful attempt."""
+    first = df.where(succeeded()).groupBy(*keys).agg(F.min(F.struct("fetched_at", "page_id")).alias("_w"))
+    return first.select(*keys, "_w.fetched_at", "_w.page_id")
+
+
+def pages_at(df: DataFrame, first: DataFrame, keys: list[str]) -> DataFrame:
+    """The successful attempts that ``first`` names, with their pages; repeated rows count once.
 
-    ``min_by`` aggregates partially inside each task first, so even a key
-    fetched a great many times leaves each task as a single row.
+    Attempts are dealt by key and time together, so a key fetched very often
+    is spread over the tasks.  Their number is fixed: what follows takes time
+    per page, and sizing tasks by bytes would leave small stores to one core.
     """
-    order = F.struct("fetched_at", "page_id")
-    payload = F.struct("page_id", "url", "fetched_at", "html")
-    win = df.where(succeeded()).groupBy(*keys).agg(F.min_by(payload, order).alias("_w"))
-    return win.select(*keys, "_w.page_id", "_w.url", "_w.fetched_at", "_w.html")
+    # Structs compare equal where both sides lack the same field.
+    at = F.struct(*keys, "fetched_at", "page_id").alias("_at")
+    repeated = df.groupBy(at).count().where("count > 1").select("_at", F.lit(True).alias("_repeated"))
+    named = first.select(at).join(repeated, "_at", "left")
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    columns = dict.fromkeys([*keys, "page_id", "url", "fetched_at", "html"])
+    found = df.where(succeeded()).select(at, *columns).repartition(tasks, "_at").join(
+        named.hint("shuffle_hash"), "_at")
+    single, several = found.where("_repeated is null"), found.where("_repeated").dropDuplicates(["_at"])
+    return single.unionByName(several).select(*columns)
+
+
+def first_success(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the successful attempt with the smallest (fetched_at, page_id)."""
+    return pages_at(df, first_attempts(df, keys), keys)
 
 
 def store_view(attempt_rows: DataFrame) -> DataFrame:
@@ -53,8 +70,7 @@ def store_view(attempt_rows: DataFrame) -> DataFrame:
 def scan_pages(boxscore_pages: DataFrame) -> DataFrame:
     """Stored box-score pages the parse job reads: keys ending in '.html'."""
     pages = boxscore_pages.where(F.col("page_key").endswith(".html"))
-    stored = first_success(pages, ["page_key"]).select("page_key", "page_id", "url", "html")
-    return spread_small(stored, pages)
+    return first_success(pages, ["page_key"]).select("page_key", "page_id", "url", "html")
 
 
 def append_pages(fetched: DataFrame, path: str) -> DataFrame:
@@ -64,12 +80,12 @@ def append_pages(fetched: DataFrame, path: str) -> DataFrame:
     store are written, each with its first successful attempt, so a rerun
     with the same attempts adds nothing.  Returns the store after the append.
     """
-    spark = fetched.sparkSession
-    candidates = store_view(fetched)
+    spark, keys = fetched.sparkSession, ["kind", "page_key"]
+    first = first_attempts(fetched, keys)
     existing = _read_store(spark, path)
     if existing is not None:
-        candidates = candidates.join(existing.select("kind", "page_key"), ["kind", "page_key"], "left_anti")
-    candidates.select(*STORE_COLUMNS).write.mode("append").partitionBy("kind").parquet(path)
+        first = first.join(existing.select(*keys), keys, "left_anti")
+    pages_at(fetched, first, keys).select(*STORE_COLUMNS).write.mode("append").partitionBy("kind").parquet(path)
     return _read_store(spark, path)
 
 

@@ -1,50 +1,49 @@
 """Page store maintained from a stream of fetch attempts.
 
-A streaming aggregation keeps, per ``(kind, page_key)``, the successful
-attempt with the smallest ``(fetched_at, page_id)``; a late row with an
-earlier fetch time replaces it, failed attempts never do, and repeated rows
-change nothing.  Each micro-batch appends the keys it changed to a change
-log (one folder per batch id, overwritten if a batch is replayed after a
-failure), and the store is the earliest attempt per key over that log.
+Each micro-batch writes the first successful attempt of every key that the
+store lacks or has only from a later time: one folder per batch id, overwritten
+if a batch is replayed after a failure.  What is already stored is read from
+the store's own key and time columns, so pages are written once and never held
+as stream state.  The store is the earliest attempt per key over all batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.sources.pages import STORE_COLUMNS, first_success, succeeded
+from tipoff.sources.pages import STORE_COLUMNS, first_attempts, first_success, pages_at
 from tipoff.streaming.sources import run_to_end
 
 LOG_SCHEMA = "kind string, page_key string, page_id bigint, url string, fetched_at timestamp, html string"
 
 
-def earliest_success(attempt_stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: the winning attempt per key, updated as rows arrive."""
-    order = F.struct("fetched_at", "page_id")
-    payload = F.struct("page_id", "url", "fetched_at", "html")
-    agg = attempt_stream.where(succeeded()).groupBy("kind", "page_key").agg(F.min_by(payload, order).alias("_w"))
-    return agg.select("kind", "page_key", "_w.page_id", "_w.url", "_w.fetched_at", "_w.html")
+KEYS = ["kind", "page_key"]
+
+
+def _log(spark: SparkSession, out_path: str) -> DataFrame:
+    return spark.read.schema(LOG_SCHEMA + ", batch long").parquet(out_path)
 
 
 def maintain_store(attempt_stream: DataFrame, out_path: str, checkpoint: str, trigger_once: bool = True):
-    """Start the query that keeps the store's change log at ``out_path``."""
+    """Start the query that keeps the store at ``out_path``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*STORE_COLUMNS).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
-
-    writer = (
-        earliest_success(attempt_stream).writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-    )
+        first = first_attempts(batch, KEYS)
+        if batch_id:
+            when = F.struct("fetched_at", "page_id")
+            stored = (_log(batch.sparkSession, out_path).where(F.col("batch") < batch_id)
+                      .groupBy(*KEYS).agg(F.min(when).alias("_stored")))
+            first = first.join(stored, KEYS, "left").where(F.col("_stored").isNull() | (when < F.col("_stored")))
+        pages_at(batch, first, KEYS).select(*STORE_COLUMNS).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+
+    writer = attempt_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def read_store(spark, out_path: str) -> DataFrame:
+def read_store(spark: SparkSession, out_path: str) -> DataFrame:
     """The store as of the last committed batch."""
-    log = spark.read.schema(LOG_SCHEMA + ", batch long").parquet(out_path)
-    return first_success(log.withColumn("status", F.lit(200)), ["kind", "page_key"]).select(*STORE_COLUMNS)
+    return first_success(_log(spark, out_path).withColumn("status", F.lit(200)), KEYS).select(*STORE_COLUMNS)
 
 
 def run_store(attempt_stream: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
