@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
@@ -48,3 +49,20 @@ def test_restart_adds_nothing(spark, tmp_path):
     first = page_store.run_store(attempt_stream(spark, src), out, ckpt).count()
     second = page_store.run_store(attempt_stream(spark, src), out, ckpt).count()
     assert first == second == store.store_view(store.read_attempts(spark, src)).count()
+
+
+def test_store_takes_an_earlier_fetch_that_arrives_later(spark, tmp_path):
+    """Attempts made up for the test: a first fetch, then a batch with an earlier, a later, a failed and a new one."""
+    tables, out, ckpt = (str(tmp_path / n) for n in ("attempts", "store", "ckpt"))
+    schema = "page_id long, kind string, url string, page_key string, status int, fetched_at timestamp, html string"
+
+    def arrive(*rows):
+        made = [(i, "schedule", f"/{key}", key, status, datetime.datetime(2024, 1, day), f"page {i}") for i, key, status, day in rows]
+        spark.createDataFrame(made, schema).write.mode("append").parquet(tables)
+        stream = spark.readStream.schema(schema).parquet(tables)
+        return {r["page_key"]: r["page_id"] for r in page_store.run_store(stream, out, ckpt).collect()}
+
+    assert arrive((5, "a", 200, 5), (5, "a", 200, 5), (6, "b", 200, 5)) == {"a": 5, "b": 6}
+    assert arrive((7, "a", 200, 4), (8, "b", 200, 6), (9, "b", 404, 1), (10, "c", 200, 9)) == {"a": 7, "b": 6, "c": 10}
+    log = spark.read.parquet(out)
+    assert sorted(r["page_id"] for r in log.collect()) == [5, 6, 7, 10]

@@ -247,13 +247,17 @@ def game_key_violations(spark: SparkSession, root: str) -> DataFrame:
     """(team, date) pairs held by more than one row, and whether the rows are copies."""
     games = read_game_log(spark, root)
     others = [F.col(f"`{c}`") for c in games.columns if c != "row_no"]
-    grouped = games.groupBy("team", "date").agg(
+    # Few keys repeat; whole rows are read and compared for those only.
+    repeated = games.groupBy("team", "date").count().where("count > 1").select(
+        F.col("team").alias("_team"), F.col("date").alias("_date"))
+    same_key = F.col("team").eqNullSafe(F.col("_team")) & F.col("date").eqNullSafe(F.col("_date"))
+    grouped = games.join(repeated, same_key, "left_semi").groupBy("team", "date").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sort_array(F.collect_list("row_no")).alias("row_nos"),
         F.min(F.struct(*others)).alias("_lo"),
         F.max(F.struct(*others)).alias("_hi"),
     )
-    return grouped.where(F.col("n_rows") >= 2).select(
+    return grouped.select(
         "team", "date", "n_rows", "row_nos", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")
     )
 

@@ -32,24 +32,24 @@ def _form_update(n: int):
         else:
             games, last_day = 0, None
             kept = pd.DataFrame({"day": [], "row_no": [], "total": [], "opp": []})
-        parts = [kept]
         for pdf in frames:
             days = (pd.to_datetime(pdf["date"]) - pd.Timestamp(EPOCH)).dt.days.astype("int64")
-            parts.append(pd.DataFrame({"day": days, "row_no": pdf["row_no"].astype("int64"),
-                                       "total": pdf["total"], "opp": pdf["total_opp"]}))
+            new = pd.DataFrame({"day": days, "row_no": pdf["row_no"].astype("int64"),
+                                "total": pdf["total"], "opp": pdf["total_opp"]})
             games += len(pdf)
-        allrows = pd.concat(parts, ignore_index=True)
-        allrows = allrows.sort_values(["day", "row_no"], ascending=False).head(n)
-        last = int(allrows["day"].max()) if len(allrows) else last_day
+            # Only the latest rows are held, however many frames a group brings.
+            kept = pd.concat([kept, new], ignore_index=True) if len(kept) else new
+            kept = kept.sort_values(["day", "row_no"], ascending=False).head(n)
+        last = int(kept["day"].max()) if len(kept) else last_day
         state.update((
             int(games), last,
-            [int(x) for x in allrows["day"]], [int(x) for x in allrows["row_no"]],
-            [None if pd.isna(x) else int(x) for x in allrows["total"]],
-            [None if pd.isna(x) else int(x) for x in allrows["opp"]],
+            [int(x) for x in kept["day"]], [int(x) for x in kept["row_no"]],
+            [None if pd.isna(x) else int(x) for x in kept["total"]],
+            [None if pd.isna(x) else int(x) for x in kept["opp"]],
         ))
-        full = len(allrows) == n
-        tot = allrows["total"].astype("float64")
-        opp = allrows["opp"].astype("float64")
+        full = len(kept) == n
+        tot = kept["total"].astype("float64")
+        opp = kept["opp"].astype("float64")
         yield pd.DataFrame({
             "team": [team], "season": [int(season)], "games": [int(games)],
             "last_date": [EPOCH + dt.timedelta(days=int(last))] if last is not None else [None],
