@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, data_root
+from tipoff.functions import html
 from tipoff.jobs import boxscores, crawl, streams
 from tipoff.operators import extract, games, links
 from tipoff.plans import crawl as crawl_plan
@@ -255,3 +256,15 @@ def test_stored_page_jobs_take_a_path(spark, sf_small, tmp_path):
         base = str(tmp_path / name)
         first, again = (sorted(map(str, getattr(streams, name)(spark, sf_small, base).collect())) for _ in range(2))
         assert first == again
+
+
+def test_cells_that_span_rows_and_columns():
+    """A table made up for the test: spans over both directions, a short row and a span past the table's end."""
+    text = """<table id="t"><thead><tr><th rowspan="2">A</th><th colspan="2">B</th></tr><tr><th>C</th><th>D</th></tr></thead>
+      <tbody><tr><td>1</td><td rowspan="2" colspan="2">2</td></tr><tr><td>3</td></tr>
+      <tr><td>4</td><td>5</td><td rowspan="9">6</td></tr><tr><td>7</td></tr></tbody>
+      <tfoot><tr><td rowspan="x">8</td></tr></tfoot></table>"""
+    table, = html.first_tables(html.read_page(text, tables=True), closed_only=True)
+    header, rows = html.header_and_body(table, frozenset())
+    assert header == ["A", "C", "D"]
+    assert rows == [["1", "2", "2"], ["3", "2", "2"], ["4", "5", "6"], ["7", None, "6"], ["8", None, None]]

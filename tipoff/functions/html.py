@@ -25,10 +25,17 @@ def clean_text(text: str) -> str:
     return " ".join(text.split())
 
 
+def _span(attrs: list[tuple[str, str | None]], name: str) -> int:
+    """How many columns or rows a cell covers; one where the value is missing or no number."""
+    value = next((v for k, v in attrs if k == name), None) or ""
+    return max(1, int(value)) if value.strip().isdecimal() else 1
+
+
 @dataclass
 class Cell:
     tag: str
-    colspan: int
+    colspan: int = 1
+    rowspan: int = 1
     parts: list[str] = field(default_factory=list)
 
     @property
@@ -153,15 +160,7 @@ class PageReader(HTMLParser):
             self._close_cell()
             if self._row is None:
                 return
-            span = 1
-            for k, v in attrs:
-                if k == "colspan":
-                    try:
-                        span = max(1, int(str(v).strip()))
-                    except ValueError:
-                        span = 1
-                    break
-            self._cell = Cell(tag, span)
+            self._cell = Cell(tag, _span(attrs, "colspan"), _span(attrs, "rowspan"))
             self._row.cells.append(self._cell)
 
     def handle_startendtag(self, tag, attrs):
@@ -235,20 +234,45 @@ def first_tables(reader: PageReader, closed_only: bool) -> list[Table]:
     return out
 
 
-def header_and_body(table: Table, removed: frozenset[str]) -> tuple[list[str | None], list[list[str | None]]]:
-    """The last remaining header row and the visible body rows, colspans expanded."""
-    def expand(row: Row) -> list[str]:
-        out: list[str] = []
-        for c in row.cells:
-            out.extend([c.text] * c.colspan)
-        return out
+def grid(rows: list[Row]) -> list[list[str | None]]:
+    """The text at every column of each row; a cell that spans columns or rows fills all places it covers."""
+    out: list[list[str | None]] = []
+    above: dict[int, tuple[str, int]] = {}  # by column: text that reaches down, and for how many more rows
+    for row in rows:
+        line: list[str | None] = []
+        below: dict[int, tuple[str, int]] = {}
+
+        def put(text: str, more_rows: int) -> None:
+            if more_rows:
+                below[len(line)] = (text, more_rows)
+            line.append(text)
+
+        def put_spanned() -> None:
+            while len(line) in above:
+                text, more_rows = above.pop(len(line))
+                put(text, more_rows - 1)
+
+        for cell in row.cells:
+            put_spanned()
+            for _ in range(cell.colspan):
+                above.pop(len(line), None)
+                put(cell.text, cell.rowspan - 1)
+        while above:
+            line.extend([None] * (min(above) - len(line)))
+            put_spanned()
+        out.append(line)
+        above = below
+    return out
 
+
+def header_and_body(table: Table, removed: frozenset[str]) -> tuple[list[str | None], list[list[str | None]]]:
+    """The last remaining header row and the visible body rows, spanning cells repeated."""
     kept = [r for r in table.rows if not (r.classes & removed)]
     head_rows = [r for r in kept if r.section == "thead"]
     body = [r for r in kept if r.section in (None, "tbody") and not r.hidden]
     foot = [r for r in kept if r.section == "tfoot" and not r.hidden]
-    header = expand(head_rows[-1]) if head_rows else []
-    rows = [expand(r) for r in body + foot]
+    header = grid(head_rows)[-1] if head_rows else []
+    rows = grid(body) + grid(foot)
     width = max([len(header)] + [len(r) for r in rows])
 
     def pad(r: list[str]) -> list[str | None]:
@@ -259,5 +283,5 @@ def header_and_body(table: Table, removed: frozenset[str]) -> tuple[list[str | N
 
 __all__ = [
     "Cell", "Row", "Table", "PageReader", "clean_text", "read_page", "page_anchors", "inner_source",
-    "first_tables", "header_and_body",
+    "first_tables", "grid", "header_and_body",
 ]
