@@ -1,8 +1,8 @@
 """Per-page HTML reading on executors, built on the standard ``html.parser``.
 
 One pass over a page's text yields everything the extraction jobs need:
-anchors in document order, the inner source text of an element picked by
-id, and the rows and cells of tables that carry an id.  Comments, and
+anchors in document order, the elements that a selector picks, and the
+rows and cells of tables that carry an id.  Comments, and
 script and style content, are skipped by the tokenizer itself, and
 character references in text and attribute values are decoded.  Cells and
 rows left open are closed when the next one starts, as browsers do.
@@ -18,6 +18,9 @@ from html.parser import HTMLParser
 
 _HIDDEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _SECTIONS = ("thead", "tbody", "tfoot")
+_SELECTOR_STEP = re.compile(r"([\w-]*)((?:[#.][\w-]+)*)")
+# Elements that have no end tag.
+_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
 def clean_text(text: str) -> str:
@@ -37,12 +40,78 @@ class Cell:
     colspan: int = 1
     rowspan: int = 1
     parts: list[str] = field(default_factory=list)
+    links: list[str] = field(default_factory=list)
 
     @property
     def text(self) -> str:
         return clean_text("".join(self.parts))
 
 
+@dataclass
+class Element:
+    """An element met by a selector; ``end`` stays None if it is never closed."""
+
+    tag: str
+    steps: frozenset[int]
+    start: int
+    end: int | None = None
+    depth: int = 1
+    parts: list[str] = field(default_factory=list)
+
+    @property
+    def text(self) -> str:
+        return clean_text("".join(self.parts))
+
+
+class Selector:
+    """Finds elements by tag, ``#id`` and ``.class`` while a page's tags go by.
+
+    Steps are separated by spaces, each inside an element of the step before.
+    An element ends at the end tag that balances its name, so one that is
+    never closed runs to the end of the page.
+    """
+
+    def __init__(self, text: str):
+        self.found: list[Element] = []
+        self._open: list[Element] = []
+        self._steps = []
+        for step in text.split():
+            match = _SELECTOR_STEP.fullmatch(step)
+            if not match:
+                raise ValueError(f"unsupported selector: {text}")
+            marks = re.findall(r"[#.][\w-]+", match[2])
+            self._steps.append((match[1].lower(), {m[1:] for m in marks if m[0] == "#"}, {m[1:] for m in marks if m[0] == "."}))
+
+    def started(self, tag: str, attrs: list[tuple[str, str | None]], at: int) -> None:
+        for element in self._open:
+            element.depth += element.tag == tag
+        given = dict(reversed(attrs))
+        ids, classes = {given.get("id")}, set((given.get("class") or "").split())
+        steps = frozenset(i for i, (name, wanted, marked) in enumerate(self._steps)
+                          if name in ("", tag) and wanted <= ids and marked <= classes)
+        if not steps:
+            return
+        reached, last = 0, len(self._steps) - 1
+        for element in self._open:
+            reached += reached < last and reached in element.steps
+        element = Element(tag, steps, at, at if tag in _VOID else None)
+        if reached == last and last in steps:
+            self.found.append(element)
+        if tag not in _VOID:
+            self._open.append(element)
+
+    def ended(self, tag: str, at: int) -> None:
+        for element in self._open:
+            element.depth -= element.tag == tag
+            if not element.depth:
+                element.end = max(at, element.start)
+        self._open = [e for e in self._open if e.depth]
+
+    def text(self, data: str) -> None:
+        for element in self._open:
+            element.parts.append(data)
+
+
 @dataclass
 class Row:
     section: str | None
@@ -58,24 +127,20 @@ class Table:
     section: str | None = None
     rows: list[Row] = field(default_factory=list)
     closed: bool = False
+    headed: bool = False  # whether it has a thead element
 
 
 class PageReader(HTMLParser):
-    """Collects anchors, one element's inner source and id'd tables of a page."""
+    """Collects anchors, the elements a selector picks and id'd tables of a page."""
 
-    def __init__(self, text: str, fragment_id: str | None = None, tables: bool = False, anchors: bool = False):
+    def __init__(self, text: str, selector: str | None = None, tables: bool = False, anchors: bool = False):
         super().__init__(convert_charrefs=True)
         self._text = text
         self._line_starts = [0] + [m.end() for m in re.finditer("\n", text)]
         self._want_tables = tables
         self._want_anchors = anchors
         self.anchors: list[str | None] = []
-        self.fragment: str | None = None
-        self._frag_id = fragment_id
-        self._frag_tag: str | None = None
-        self._frag_depth = 0
-        self._frag_start = -1
-        self._frag_done = fragment_id is None
+        self._selector = Selector(selector) if selector else None
         self.tables: list[Table] = []
         self._open: list[Table] = []
         self._outer: list[tuple[Row | None, Cell | None]] = []
@@ -88,6 +153,17 @@ class PageReader(HTMLParser):
         line, col = self.getpos()
         return self._line_starts[line - 1] + col if line - 1 < len(self._line_starts) else len(self._text)
 
+    # selected elements -----------------------------------------------------
+    @property
+    def selected(self) -> list[Element]:
+        return self._selector.found if self._selector else []
+
+    @property
+    def fragment(self) -> str | None:
+        """Exact source inside the first selected element; None without one or if it is never closed."""
+        first = next(iter(self.selected), None)
+        return None if first is None or first.end is None else self._text[first.start:first.end]
+
     # tables --------------------------------------------------------------
     def _close_cell(self) -> None:
         self._cell = None
@@ -106,24 +182,14 @@ class PageReader(HTMLParser):
         return end if end >= 0 else len(self.rawdata)
 
     def handle_starttag(self, tag, attrs):
-        if self._want_anchors and tag == "a":
-            href = None
-            for k, v in attrs:
-                if k == "href":
-                    href = v if v is not None else ""
-                    break
-            self.anchors.append(href)
-        if not self._frag_done:
-            if self._frag_tag is None:
-                for k, v in attrs:
-                    if k == "id":
-                        if v == self._frag_id:
-                            self._frag_tag = tag
-                            self._frag_depth = 1
-                            self._frag_start = self._offset() + len(self.get_starttag_text() or "")
-                        break
-            elif tag == self._frag_tag:
-                self._frag_depth += 1
+        if tag == "a" and (self._want_anchors or self._cell is not None):
+            href = next((v or "" for k, v in attrs if k == "href"), None)
+            if self._want_anchors:
+                self.anchors.append(href)
+            if self._cell is not None and href is not None:
+                self._cell.links.append(href)
+        if self._selector:
+            self._selector.started(tag, attrs, self._offset() + len(self.get_starttag_text() or ""))
         if not self._want_tables:
             return
         if tag == "table":
@@ -145,6 +211,7 @@ class PageReader(HTMLParser):
         if tag in _SECTIONS:
             self._close_row()
             table.section = tag
+            table.headed |= tag == "thead"
         elif tag == "tr":
             self._close_row()
             cls = frozenset()
@@ -165,16 +232,12 @@ class PageReader(HTMLParser):
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
-        if tag == self._frag_tag and not self._frag_done:
-            self.handle_endtag(tag)
+        if self._selector and tag not in _VOID:
+            self._selector.ended(tag, self._offset())
 
     def handle_endtag(self, tag):
-        if not self._frag_done and self._frag_tag is not None and tag == self._frag_tag:
-            self._frag_depth -= 1
-            if self._frag_depth == 0:
-                end = self._offset()
-                self.fragment = self._text[self._frag_start:end] if end >= self._frag_start else ""
-                self._frag_done = True
+        if self._selector:
+            self._selector.ended(tag, self._offset())
         if not self._want_tables or not self._open:
             return
         if tag == "table":
@@ -194,6 +257,8 @@ class PageReader(HTMLParser):
     def handle_data(self, data):
         if self._cell is not None:
             self._cell.parts.append(data)
+        if self._selector:
+            self._selector.text(data)
 
     def finish(self) -> "PageReader":
         self.close()
@@ -203,10 +268,10 @@ class PageReader(HTMLParser):
         return self
 
 
-def read_page(text: str | None, fragment_id: str | None = None, tables: bool = False,
+def read_page(text: str | None, selector: str | None = None, tables: bool = False,
               anchors: bool = False) -> PageReader:
     text = text or ""
-    reader = PageReader(text, fragment_id, tables, anchors)
+    reader = PageReader(text, selector, tables, anchors)
     reader.feed(text)
     return reader.finish()
 
@@ -216,9 +281,9 @@ def page_anchors(text: str | None) -> list[str | None]:
     return read_page(text, anchors=True).anchors
 
 
-def inner_source(text: str | None, element_id: str) -> str | None:
-    """Exact source between the first element with that id and its end tag."""
-    return read_page(text, fragment_id=element_id).fragment
+def inner_source(text: str | None, selector: str) -> str | None:
+    """Exact source between the start tag of the first element selected and its end tag."""
+    return read_page(text, selector).fragment
 
 
 def first_tables(reader: PageReader, closed_only: bool) -> list[Table]:
@@ -234,29 +299,29 @@ def first_tables(reader: PageReader, closed_only: bool) -> list[Table]:
     return out
 
 
-def grid(rows: list[Row]) -> list[list[str | None]]:
-    """The text at every column of each row; a cell that spans columns or rows fills all places it covers."""
-    out: list[list[str | None]] = []
-    above: dict[int, tuple[str, int]] = {}  # by column: text that reaches down, and for how many more rows
+def grid(rows: list[Row]) -> list[list[Cell | None]]:
+    """The cell at every column of each row; one that spans columns or rows fills all places it covers."""
+    out: list[list[Cell | None]] = []
+    above: dict[int, tuple[Cell, int]] = {}  # by column: the cell that reaches down, and for how many more rows
     for row in rows:
-        line: list[str | None] = []
-        below: dict[int, tuple[str, int]] = {}
+        line: list[Cell | None] = []
+        below: dict[int, tuple[Cell, int]] = {}
 
-        def put(text: str, more_rows: int) -> None:
+        def put(cell: Cell, more_rows: int) -> None:
             if more_rows:
-                below[len(line)] = (text, more_rows)
-            line.append(text)
+                below[len(line)] = (cell, more_rows)
+            line.append(cell)
 
         def put_spanned() -> None:
             while len(line) in above:
-                text, more_rows = above.pop(len(line))
-                put(text, more_rows - 1)
+                cell, more_rows = above.pop(len(line))
+                put(cell, more_rows - 1)
 
         for cell in row.cells:
             put_spanned()
             for _ in range(cell.colspan):
                 above.pop(len(line), None)
-                put(cell.text, cell.rowspan - 1)
+                put(cell, cell.rowspan - 1)
         while above:
             line.extend([None] * (min(above) - len(line)))
             put_spanned()
@@ -265,23 +330,33 @@ def grid(rows: list[Row]) -> list[list[str | None]]:
     return out
 
 
-def header_and_body(table: Table, removed: frozenset[str]) -> tuple[list[str | None], list[list[str | None]]]:
-    """The last remaining header row and the visible body rows, spanning cells repeated."""
+def header_and_cells(table: Table, removed: frozenset[str],
+                     leading_header: bool = False) -> tuple[list[str | None], list[list[Cell | None]]]:
+    """The last remaining header row's texts and the cells of the visible body rows, spanning cells repeated.
+
+    With ``leading_header`` a table without a thead takes its leading rows of
+    header cells only as such rows.
+    """
     kept = [r for r in table.rows if not (r.classes & removed)]
-    head_rows = [r for r in kept if r.section == "thead"]
+    head = [r for r in kept if r.section == "thead"]
     body = [r for r in kept if r.section in (None, "tbody") and not r.hidden]
     foot = [r for r in kept if r.section == "tfoot" and not r.hidden]
-    header = grid(head_rows)[-1] if head_rows else []
+    if leading_header and not table.headed:
+        while body and body[0].cells and all(c.tag == "th" for c in body[0].cells):
+            head.append(body.pop(0))
+    header = [c and c.text for c in grid(head)[-1]] if head else []
     rows = grid(body) + grid(foot)
     width = max([len(header)] + [len(r) for r in rows])
+    return header + [None] * (width - len(header)), [r + [None] * (width - len(r)) for r in rows]
 
-    def pad(r: list[str]) -> list[str | None]:
-        return list(r) + [None] * (width - len(r))
 
-    return pad(header), [pad(r) for r in rows]
+def header_and_body(table: Table, removed: frozenset[str]) -> tuple[list[str | None], list[list[str | None]]]:
+    """``header_and_cells`` as texts."""
+    header, rows = header_and_cells(table, removed)
+    return header, [[c and c.text for c in row] for row in rows]
 
 
 __all__ = [
-    "Cell", "Row", "Table", "PageReader", "clean_text", "read_page", "page_anchors", "inner_source",
-    "first_tables", "grid", "header_and_body",
+    "Cell", "Element", "Row", "Selector", "Table", "PageReader", "clean_text", "read_page", "page_anchors", "inner_source",
+    "first_tables", "grid", "header_and_cells", "header_and_body",
 ]

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.functions.scalars import coerce_numeric as _coerce
-from tipoff.operators import extract, games
+from tipoff.jobs.crawl import schedule_games
+from tipoff.operators import extract, games, schedules
+from tipoff.operators.cleaning import indexed
+from tipoff.plans import crawl as crawl_plan
+from tipoff.plans import forecast
 from tipoff.plans import parse as parse_plan
 from tipoff.plans import predict as predict_plan
 from tipoff.session import scratch_path
@@ -163,3 +167,25 @@ def predict_from_pages(spark: SparkSession, root: str, out: str | None = None) -
     """
     out = out or scratch_path(spark, "page_predictions")
     return predict_plan.predict_from_pages(_stored(spark, root), _cells(spark, root), out)
+
+
+def score_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each side's points by page headline, line score and schedule, and whether they agree."""
+    return schedules.score_check(_stored(spark, root), schedule_games(spark, root))
+
+
+def season_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each season's schedule has reached the team-game table, and where the rest was lost."""
+    stored = read_table(spark, root, "boxscore_pages").where(store.succeeded() & F.col("page_key").endswith(".html"))
+    return schedules.season_coverage(schedule_games(spark, root), crawl_plan.pending_schedules(read_table(spark, root, "crawl_pages")),
+                                     stored, quarantine_pages(spark, root))
+
+
+def predict_open_games(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Predicted winner of each scheduled game without a result, written to ``path`` (a fresh folder if not given)."""
+    path = path or scratch_path(spark, "forecasts")
+    played = indexed(build_games(spark, root).select("page_key", "season", "date", "team", "team_opp", "home", "won", "total", "`fg%`"),
+                     ("page_key", "home"), "row_no")[0]
+    forecasts = forecast.predict_open_games(played, schedule_games(spark, root))
+    forecasts.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(forecasts.schema).parquet(path)

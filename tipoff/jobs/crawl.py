@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.functions.scalars import ARCHIVE_HOST, last_segment
-from tipoff.operators import extract, links
+from tipoff.operators import extract, links, schedules
 from tipoff.session import scratch_path
 from tipoff.sources import pages as store
 from tipoff.sources.tables import read_table
@@ -49,6 +49,12 @@ def resolve_links(spark: SparkSession, root: str) -> DataFrame:
     return links.resolve_links(filter_links(spark, root)).select("page_id", "pos", "url", "page_key")
 
 
+def schedule_games(spark: SparkSession, root: str) -> DataFrame:
+    """Every game listed on the stored month schedules: date, teams, points if played and box-score key."""
+    pages = read_table(spark, root, "crawl_pages").where("kind = 'schedule'")
+    return schedules.schedule_games(store.first_success(pages, ["page_key"]))
+
+
 def pending_urls(spark: SparkSession, root: str) -> DataFrame:
     """Box-score pages linked from stored schedules whose key is not stored yet."""
     return crawl_plan.pending_boxscores(read_table(spark, root, "crawl_pages"), read_table(spark, root, "boxscore_pages"))

@@ -26,7 +26,10 @@ TABLE_ID_PATTERN = r"^(line_score|box-.+-game-(basic|advanced))$"
 BOX_TABLE_PATTERN = r"^box-(.+)-game-(basic|advanced)$"
 
 # The navigation block whose second link names the season.
-NAV_ID = "bottom_nav_container"
+NAV_BLOCK = "#bottom_nav_container"
+
+# The headline's points, away side first.
+HEADLINE_POINTS = "#content .score-card .pts"
 
 # Table id under which ``table_cells`` reports the navigation link (not a valid HTML id).
 NAV_ROW = "(navigation link)"
@@ -76,12 +79,12 @@ def extract_links(pages: DataFrame) -> DataFrame:
     return anchors(ok, ["page_id", "kind", "page_key"])
 
 
-def _fragment_task(element_id: str):
+def _fragment_task(selector: str):
     def run(batches):
         for batch in batches:
             ids = _strings(batch, "page_id")
             keys = _strings(batch, "page_key")
-            frags = [H.inner_source(t, element_id) for t in _strings(batch, "html")]
+            frags = [H.inner_source(t, selector) for t in _strings(batch, "html")]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(keys, pa.string()), pa.array(frags, pa.string())],
                 names=["page_id", "page_key", "fragment"],
@@ -90,8 +93,8 @@ def _fragment_task(element_id: str):
     return run
 
 
-def select_fragment(pages: DataFrame, element_id: str = NAV_ID) -> DataFrame:
-    """Inner source of the first element with ``element_id``, one row per page id.
+def select_fragment(pages: DataFrame, selector: str = NAV_BLOCK) -> DataFrame:
+    """Inner source of the first element that ``selector`` picks, one row per page id.
 
     Fragments are computed before duplicates are removed, so the shuffle for
     the de-duplication carries fragments, not whole pages.
@@ -99,17 +102,17 @@ def select_fragment(pages: DataFrame, element_id: str = NAV_ID) -> DataFrame:
     ship_package(pages.sparkSession)
     ok = pages.where((F.col("status") == 200) & F.col("html").isNotNull()).select("page_id", "page_key", "html")
     ok = spread_small(ok, ok)
-    frags = ok.mapInArrow(_fragment_task(element_id), "page_id bigint, page_key string, fragment string")
+    frags = ok.mapInArrow(_fragment_task(selector), "page_id bigint, page_key string, fragment string")
     return frags.dropDuplicates(["page_id"])
 
 
-def _nav_task(element_id: str, position: int):
+def _nav_task(selector: str, position: int):
     def run(batches):
         for batch in batches:
             keys = _strings(batch, "page_key")
             hrefs = []
             for text in _strings(batch, "html"):
-                frag = H.inner_source(text, element_id)
+                frag = H.inner_source(text, selector)
                 links = H.page_anchors(frag) if frag is not None else []
                 hrefs.append(links[position] if len(links) > position else None)
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(hrefs, pa.string())],
@@ -118,10 +121,10 @@ def _nav_task(element_id: str, position: int):
     return run
 
 
-def nav_link(pages: DataFrame, element_id: str = NAV_ID, position: int = 1) -> DataFrame:
+def nav_link(pages: DataFrame, selector: str = NAV_BLOCK, position: int = 1) -> DataFrame:
     """Per page, the href of the anchor at ``position`` inside the element."""
     ship_package(pages.sparkSession)
-    return pages.select("page_key", "html").mapInArrow(_nav_task(element_id, position), "page_key string, href string")
+    return pages.select("page_key", "html").mapInArrow(_nav_task(selector, position), "page_key string, href string")
 
 
 def page_season(pages: DataFrame) -> DataFrame:
@@ -183,7 +186,7 @@ def _cells_task(id_pattern: str, removed: frozenset[str], nav_position: int | No
         for batch in batches:
             cols = {c: [] for c in names}
             for key, text in zip(_strings(batch, "page_key"), _strings(batch, "html")):
-                reader = H.read_page(text, fragment_id=NAV_ID if nav_position is not None else None, tables=True)
+                reader = H.read_page(text, selector=NAV_BLOCK if nav_position is not None else None, tables=True)
                 if nav_position is not None:
                     links = H.page_anchors(reader.fragment) if reader.fragment is not None else []
                     nav = links[nav_position] if len(links) > nav_position else None
