@@ -13,11 +13,19 @@ from tipoff.llm import exact_dedup, jobs, packing, simhash, substring_dedup
 from tipoff.llm.tables import stored
 
 
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` less the rows whose ``doc_id`` is in ``dropped``; a row without an id stays."""
+    kept = docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti")
+    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier, learned from the ``labels`` table, does not reject."""
+    """Documents that the quality classifier, learned from the ``labels`` table, does not reject.
+
+    Rows that share an id go together if one is rejected.
+    """
     scores = jobs.score_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    rejected = scores.where("score < 0.5").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, scores.where("score < 0.5"))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,18 +34,25 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_unlike(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near duplicates the document with the smallest id.
+
+    Rows that share an id stay or go together.
+    """
+    return _without(docs, simhash.near_duplicates(docs).where("doc_id <> component_id"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that earlier ones hold; those with nothing else go."""
-    cleaned = substring_dedup.remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars")))
-    return cleaned.select(docs.columns)
+    """Documents without passages that earlier ones hold; those with nothing else go.
+
+    ``n_chars``, if there, is counted anew for texts that change.
+    """
+    # The other columns travel as one, out of the way of those the operator adds.
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others")
+    cleaned = substring_dedup.remove_repeats(docs.select("doc_id", "text", others)).where("n_removed = 0 or n_removed < n_words")
+    columns = {c: F.col("others").getField(c) for c in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(columns["n_chars"])
+    return cleaned.select(*[column.alias(c) for c, column in columns.items()])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
