@@ -56,8 +56,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' pieces, each with its place in a training sequence."""
-    return packing.pack_documents(docs, jobs.tokenizer_file("word_bpe_49k.json"))
+    """The documents' pieces, each with its token ids and its place in a training sequence."""
+    return packing.pack_documents(docs, jobs.tokenizer_file("word_bpe_49k.json"), keep_ids=True)
 
 
 STAGES = [

@@ -90,3 +90,20 @@ def test_packing_cuts_and_places_every_token(spark):
         if gap > size:
             bisect.insort(gaps, gap - size)
     assert packed["sequence_id"].nunique() <= opened
+
+
+def test_last_stage_returns_every_token(spark):
+    import corpus_pipeline
+
+    # Made-up documents: one longer than a sequence, repeated rows, a shared id, and rows without id or text.
+    rows = [(1, "Some text."), (1, "Some text."), (1, "Other text."), (None, "no id"), (None, "none"), (2, None), (3, "long one " * 3000)]
+    packed = corpus_pipeline.pack(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    tokenizer = Tokenizer.from_str(_file("word_bpe_49k.json").decode())
+    want = []
+    for i, text in rows:
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+        want += [(i, k // 2048, ids[k : k + 2048]) for k in range(0, len(ids), 2048)]
+    assert sorted(((r["doc_id"], r["piece"], r["ids"]) for r in packed), key=str) == sorted(want, key=str)
+    assert all(r["ids_crc32"] == zlib.crc32(np.array(r["ids"], "<u4").tobytes()) for r in packed)
+    taken = [(r["sequence_id"], r["offset"] + k) for r in packed for k in range(len(r["ids"]))]
+    assert len(set(taken)) == len(taken) and max(place for _, place in taken) < 2048

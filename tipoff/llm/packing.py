@@ -113,6 +113,16 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_TOKENS, group_rows: int = GRO
 
 def pack_documents(docs: DataFrame, tokenizer: bytes, length: int = SEQUENCE_TOKENS, keep_ids: bool = False,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every piece of every document with its place in a sequence of at most ``length`` tokens."""
+    """Every piece of every document with its place in a sequence of at most ``length`` tokens.
+
+    With ``keep_ids`` also its token ids.  Groups are packed on lengths alone
+    and the ids joined to their places, so no task holds a whole group's ids.
+    """
     pieces = token_pieces(docs, tokenizer, length, keep_ids=keep_ids, id_col=id_col, text_col=text_col)
-    return pack(stored(pieces, "token-pieces"), length, id_col=id_col)
+    if not keep_ids:
+        return pack(stored(pieces, "token-pieces"), length, id_col=id_col)
+    # Document ids can be null or repeated; the number, once written, tells every piece apart.
+    pieces = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "token-pieces")
+    places = pack(pieces.drop("ids"), length, id_col=id_col)
+    # Hashing the places, which are small, spares sorting the ids.
+    return places.hint("shuffle_hash").join(pieces.select("_row", "ids"), "_row").drop("_row")
