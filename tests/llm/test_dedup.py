@@ -93,6 +93,22 @@ def test_near_duplicates_match_all_pairs(docs):
     assert got == {i: (f"{prints[i]:016x}", group[i]) for i in prints}
 
 
+def test_groups_stay_apart_whatever_ids_they_share(spark):
+    # Made-up texts: three pairs of near copies, unlike each other; two first texts have no id, the third has a taken one.
+    rng = random.Random(6)
+    rows = []
+    for first, second in ((None, 10), (None, 20), (20, 5)):
+        words = [f"w{rng.randrange(5000)}" for _ in range(400)]
+        near = (" ".join(words[:k] + ["other"] + words[k + 1 :]) for k in range(400))
+        near = next(t for t in near if 1 <= (_print(t) ^ _print(" ".join(words))).bit_count() <= 3)
+        rows += [(first, " ".join(words)), (second, near)]
+    got = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    groups = {r["fingerprint"]: r["component_id"] for r in got}
+    assert [groups[f"{_print(t):016x}"] for _, t in rows] == [10, 10, 20, 20, 5, 5]
+    none = simhash.near_duplicates(spark.createDataFrame([(None, t) for _, t in rows[:2]], "doc_id long, text string"))
+    assert [r["component_id"] for r in none.collect()] == [None, None]
+
+
 def test_tree_search_finds_every_close_pair(spark):
     # Made-up fingerprints: random ones, and chains of neighbours two bits apart.
     rng = np.random.default_rng(4)

@@ -214,12 +214,16 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, bits: int = M
     Returns ``id_col``, ``fingerprint`` (16 hex digits) and ``component_id``,
     the smallest id reachable over links of at most ``bits`` differing bits.
     A null id takes part but never names a group unless all its ids are null.
+    Rows that share an id, or have none, are not linked by that.
     """
     prints = stored(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
-    absent = (1 << 63) - 1
-    distinct = stored(prints.groupBy("_print").agg(F.coalesce(F.min("_id"), F.lit(absent)).alias("_first")), "distinct-prints")
-    groups = smallest_reachable(stored(close_links(distinct, bits), "close-prints"))
-    named = distinct.join(groups, distinct["_first"] == groups["node"], "left").select(
-        "_print", F.nullif(F.coalesce("smallest", "_first"), F.lit(absent)).alias("component_id"))
+    distinct = stored(prints.groupBy("_print").agg(F.min("_id").alias("_least")), "distinct-prints")
+    # Fingerprints are linked as themselves: ids can be missing or shared by unlike texts.
+    links = close_links(distinct.select("_print", F.col("_print").alias("_first")), bits)
+    groups = smallest_reachable(stored(links, "close-prints"))
+    grouped = stored(distinct.join(groups, distinct["_print"] == groups["node"], "left").select(
+        "_print", "_least", F.coalesce("smallest", "_print").alias("_group")), "grouped-prints")
+    named = grouped.join(grouped.groupBy("_group").agg(F.min("_least").alias("component_id")), "_group").select(
+        "_print", "component_id")
     return prints.join(named, "_print").select(
         F.col("_id").alias(id_col), F.lower(F.lpad(F.hex("_print"), 16, "0")).alias("fingerprint"), "component_id")
