@@ -43,6 +43,17 @@ def test_shards_are_even_though_one_text_fills_a_third(spark):
     assert sharding.balanced_shards(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_equal_texts_share_a_shard_beside_a_very_common_one(spark):
+    # Made-up texts: one fills a third of all bytes, the others come four times each.
+    rows = [(i, "copy " * 20 if i % 3 == 0 else f"text {i % 1000} " * 9) for i in range(12000)]
+    texts = dict(rows)
+    table = sharding.balanced_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=6).toPandas()
+    spread = table.groupby(table["doc_id"].map(texts))["shard"].nunique()
+    assert spread.pop("copy " * 20) > 1 and spread.max() == 1
+    sizes = table.groupby("shard")["size"].sum()
+    assert len(table) == len(rows) and sizes.max() - sizes.min() < 0.03 * sizes.mean()
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = (rng.normal(size=(1500, 24)) + 3 * rng.normal(size=(8, 24))[rng.integers(8, size=1500)]).astype(np.float32)

@@ -2,7 +2,8 @@
 
 Documents are ordered by a hash of their text.  A size-weighted sample of keys
 gives the quantile boundaries of the ranges; ranges that turn out overfull
-(one text with very many copies, say) are subdivided.  Running sizes inside
+(one text with very many copies, say) are subdivided, by text where they can
+be and by document where one text alone is too much.  Running sizes inside
 each range, offset by the exact totals of the ranges before it, give every
 document its place on one line of bytes, which is cut into equal shards.
 """
@@ -39,7 +40,7 @@ def balanced_shards(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", t
     Returns ``id_col``, ``size`` (bytes of the text plus a fixed overhead),
     ``text_crc32``, ``shard`` and ``slot`` (gapless from 0 per shard).  Shard
     sizes differ by about one document.  Equal texts share a shard unless they
-    take more than a hundredth of one or their range was subdivided.  Null
+    take more than a hundredth of one or number over ``rows_per_block``.  Null
     text counts as empty; repeated rows are placed like any others; with fewer
     rows than shards some shards stay empty.
     """
@@ -56,8 +57,13 @@ def balanced_shards(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", t
     fair = 2 * share / ranges_per_shard
     parts = ranged.groupBy("_range").agg(
         F.greatest(F.ceil(F.sum("size") / fair), F.ceil(F.count(F.lit(1)) / rows_per_block)).alias("_parts"))
-    dealt = stored(ranged.join(F.broadcast(parts), "_range").withColumn(
-        "_part", F.pmod(F.xxhash64("_id", F.lit("part")), F.col("_parts"))), "shard-ranges")
+    # Keys too large for one part are few, as each takes at least a part's size; only their copies are dealt by id.
+    large = (ranged.join(F.broadcast(parts.where("_parts > 1")), "_range").groupBy("_key")
+             .agg(F.sum("size").alias("_b"), F.count(F.lit(1)).alias("_n"))
+             .where((F.col("_b") > fair) | (F.col("_n") > rows_per_block)).select("_key", F.lit(True).alias("_large")))
+    dealt_by = F.when(F.col("_large"), F.xxhash64("_id", F.lit("part"))).otherwise(F.xxhash64("_key", F.lit("part")))
+    dealt = stored(ranged.join(F.broadcast(parts), "_range").join(F.broadcast(large), "_key", "left").withColumn(
+        "_part", F.pmod(dealt_by, F.col("_parts"))).drop("_large"), "shard-ranges")
 
     # Blocks number at most a few per range and one per million rows, so their running totals fit one task.
     before = Window.orderBy("_range", "_part").rowsBetween(Window.unboundedPreceding, -1)
