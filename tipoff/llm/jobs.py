@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.llm import chat, exact_dedup, neighbours, packing, quality, sentencepiece, sharding, simhash, substring_dedup, warc
+from tipoff.llm import chat, decontamination, exact_dedup, filter_audit, infilling, neighbours, packing, quality, sentencepiece, sharding, simhash, substring_dedup, warc
 from tipoff.llm.tables import stored, text_of
 from tipoff.session import scratch_path
 
@@ -99,3 +99,25 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     scores = score_documents(_table(spark, root, "documents"), _table(spark, root, "labels"))
     return scores.select("doc_id", (F.coalesce(_part(), F.lit(0)) == 1).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with how much of it stands in the benchmark, and in which items."""
+    found = decontamination.find_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"), ["doc_id"])
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five quality filters removes in every order, per language, and what good or toxic text goes with it."""
+    labels = _table(spark, root, "labels").select("doc_id", F.col("quality").alias("good"), "toxic")
+    counts = filter_audit.mask_counts(_table(spark, root, "documents"), labels)
+    return filter_audit.audit_filters(counts, [*filter_audit.TEXT_RULES, filter_audit.COPY_RULE])
+
+
+def infilled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for infilling, and the digest of the text restored from that."""
+    made = infilling.fill_in_middle(_table(spark, root, "documents").select("doc_id", text_of("text").alias("text")))
+    return made.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("text", 256).alias("output_sha256"),
+                       F.sha2(infilling.original_text("text", "form"), 256).alias("restored_sha256"))
