@@ -3,6 +3,7 @@ answer, a hand-made page for the parse, and properties of the crawl."""
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from tipoff.operators import extract, games, links
 from tipoff.plans import crawl as crawl_plan
 from tipoff.plans import parse
 from tipoff.sources import pages as store
+from tipoff.sources.tables import BOXSCORE_PAGES_SCHEMA
 
 WITH_SQL = [
     (crawl, "seed_urls"), (crawl, "append_pages"), (crawl, "failed_fetches"), (crawl, "stale_pages"),
@@ -110,12 +112,11 @@ def hand_page(spark):
 
 
 def test_hand_made_page_parses(spark, hand_page):
-    cells = extract.table_cells(hand_page)
-    scores = {(r["side"], r["team"], r["total"]) for r in extract.line_scores(cells).collect()}
+    records = extract.page_records(hand_page)
+    scores = {(r["side"], r["team"], r["total"]) for r in extract.line_scores(records).collect()}
     assert scores == {(0, "AAA", 99), (1, "HHH", 102)}
-    stats = extract.box_stats(cells)
-    totals = {(r["team"], r["stat"]): r["value"] for r in games.team_totals(stats).collect()}
-    maxes = {(r["team"], r["stat"]): r["value"] for r in games.player_maxes(stats).collect()}
+    totals = {(r["team"], r["stat"]): r["value"] for r in games.team_totals(records).collect()}
+    maxes = {(r["team"], r["stat"]): r["value"] for r in games.player_maxes(records).collect()}
     assert totals[("AAA", "mp")] == 240 and totals[("AAA", "ft%")] == pytest.approx(0.813)
     assert totals[("HHH", "ft%")] is None and totals[("AAA", "+/-")] is None
     assert maxes[("AAA", "mp_max")] is None and maxes[("AAA", "fg_max")] == 25
@@ -123,13 +124,13 @@ def test_hand_made_page_parses(spark, hand_page):
     assert maxes[("AAA", "ft%_max")] == pytest.approx(0.833) and maxes[("HHH", "ts%_max")] == pytest.approx(0.7)
     season = extract.page_season(hand_page).first()["season"]
     assert season == 2018
-    schema = [r["stat"] for r in games.stat_schema(stats, extract.line_scores(cells)).orderBy("pos").collect()]
+    schema = parse.schema_list(hand_page)
     assert "bpm" not in schema and "bpm_max" not in schema and schema.count("mp") == 1
 
 
 def test_hand_made_page_builds_two_rows(spark, hand_page):
-    cells = extract.table_cells(hand_page)
-    rows = {r["team"]: r for r in parse.build_games(hand_page, cells).collect()}
+    records = extract.page_records(hand_page)
+    rows = {r["team"]: r for r in parse.build_games(records, parse.schema_list(hand_page)).collect()}
     assert set(rows) == {"AAA", "HHH"}
     assert (rows["AAA"]["home"], rows["AAA"]["won"], rows["HHH"]["won"]) == (0, False, True)
     assert rows["AAA"]["team_opp"] == "HHH" and rows["AAA"]["total_opp"] == 102
@@ -143,8 +144,8 @@ def test_quarantine_reports_first_reason(spark):
          ("2017XXXX0HHH.html", PAGE)],
         "page_key string, html string",
     )
-    cells = extract.table_cells(pages)
-    out = {r["page_key"]: r["reason"] for r in parse.quarantine_pages(pages, cells).collect()}
+    found = parse.quarantine_pages(extract.page_records(pages), parse.schema_list(pages))
+    out = {r["page_key"]: r["reason"] for r in found.collect()}
     assert out == {"20171018XXX.html": "line_score", "2017XXXX0HHH.html": "date"}
 
 
@@ -237,7 +238,8 @@ def test_quarantine_reasons_for_tables_stats_and_season(spark):
               "20171019HHH.html": PAGE[: PAGE.index('id="box-HHH')] + PAGE[PAGE.index('id="box-HHH'):].replace("<th>FG</th>", "<th>X</th>", 1),
               "20171020HHH.html": PAGE.replace("bottom_nav_container", "gone")}
     pages = spark.createDataFrame([("20171017HHH.html", PAGE), *broken.items()], "page_key string, html string")
-    out = {r["page_key"]: r["reason"] for r in parse.quarantine_pages(pages, extract.table_cells(pages)).collect()}
+    found = parse.quarantine_pages(extract.page_records(pages), parse.schema_list(pages))
+    out = {r["page_key"]: r["reason"] for r in found.collect()}
     assert out == dict(zip(broken, ("table", "stat", "season")))
 
 
@@ -268,3 +270,52 @@ def test_cells_that_span_rows_and_columns():
     header, rows = html.header_and_body(table, frozenset())
     assert header == ["A", "C", "D"]
     assert rows == [["1", "2", "2"], ["3", "2", "2"], ["4", "5", "6"], ["7", None, "6"], ["8", None, None]]
+
+
+def _stored(spark, folder, pages):
+    """``pages`` (key to HTML) as the stored table of fetch attempts; returns the root of the tables."""
+    rows = [(i, "AAA", f"https://www.hoopsarchive.example/boxscores/{k}", k, 200, datetime.datetime(2025, 7, 1, 0, i % 60), text)
+            for i, (k, text) in enumerate(pages.items())]
+    spark.createDataFrame(rows, BOXSCORE_PAGES_SCHEMA).write.parquet(f"{folder}/boxscore_pages.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def uneven_root(spark, tmp_path_factory):
+    # The made-up page whole; with a team that lacks a table; with one that lacks a listed stat; and without a second line-score row.
+    lost_table = PAGE.replace('id="box-HHH-game-advanced"', 'id="other"')
+    lost_stat = PAGE.replace("<th>TS%</th>", "<th>X%</th>", 1)
+    one_row = PAGE.replace(PAGE[PAGE.index("<tr><th>HHH</th><td>26"):PAGE.index("</tbody>")], "")
+    pages = {"201710170HHH.html": PAGE, "201710180HHH.html": lost_table, "201710190HHH.html": lost_stat, "201710200HHH.html": one_row}
+    return _stored(spark, tmp_path_factory.mktemp("uneven"), pages)
+
+
+def test_scores_only_for_summarised_teams(spark, uneven_root):
+    summary = {(r["page_key"][6:8], r["team"]): r["stats"] for r in boxscores.team_summary(spark, uneven_root).collect()}
+    assert set(summary) == {("17", "AAA"), ("17", "HHH"), ("18", "AAA"), ("19", "HHH"), ("20", "AAA")}
+    names = [r["stat"] for r in boxscores.stat_schema(spark, uneven_root).orderBy("pos").collect()]
+    assert names == ["mp", "fg", "ft%", "pts", "+/-", "ts%", "mp_max", "fg_max", "ft%_max", "pts_max", "+/-_max", "ts%_max"]
+    assert summary["17", "AAA"] == [240, 43, .813, 99, None, .58, None, 25, .833, 60, 5, .6]
+    scored = {(r["page_key"][6:8], r["team"], r["total"], r["home"]) for r in boxscores.attach_score(spark, uneven_root).collect()}
+    assert scored == {("17", "AAA", 99, 0), ("17", "HHH", 102, 1), ("18", "AAA", 99, 0), ("19", "HHH", 102, 1)}
+    paired = {(r["team"], r["team_opp"], r["total_opp"], r["home_opp"]) for r in boxscores.pair_opponent(spark, uneven_root).collect()}
+    assert paired == {("AAA", "HHH", 102, 1), ("HHH", "AAA", 99, 0)}
+    assert {(r["team"], r["won"]) for r in boxscores.flag_winner(spark, uneven_root).collect()} == {("AAA", False), ("HHH", True)}
+
+
+def test_header_rows_go(spark, uneven_root):
+    rows = boxscores.drop_header_rows(spark, uneven_root).where("page_key like '20171017%'").collect()
+    found = [(r["row_idx"], r["label"], r["n_cells"]) for r in sorted(rows, key=lambda r: r["row_idx"]) if r["table_id"] == "box-AAA-game-basic"]
+    # Row 0 is the header above the header, row 3 the one before the reserves.
+    assert found == [(1, "Starters", 6), (2, "P0", 6), (4, "P1", 6), (5, "P2", 2), (6, "Totals", 6)]
+
+
+def test_template_page_may_come_late(spark):
+    # Thirty made-up pages without tables before the first complete one, and another list after it.
+    pages = {f"2017101{i:02}.html": "<p>none</p>" for i in range(30)} | {"20180101.html": PAGE, "20180102.html": PAGE.replace("FG", "FGA")}
+    table = spark.createDataFrame(list(pages.items()), "page_key string, html string")
+    key, names = parse.template(table)
+    assert key == "20180101.html" and "fg" in names
+    assert parse.template(table.where("page_key < '2018'")) is None
+    empty = parse.build_games(extract.page_records(table.limit(0)), parse.schema_list(table.limit(0)))
+    assert empty.count() == 0

@@ -22,17 +22,8 @@ def _stored(spark: SparkSession, root: str) -> DataFrame:
     return store.scan_pages(read_table(spark, root, "boxscore_pages"))
 
 
-def _cells(spark: SparkSession, root: str, reused: bool = True) -> DataFrame:
-    """Table cells of the stored pages; written to a folder of this run when a job reads them twice.
-
-    A cached plan would also answer later jobs, which then miss pages stored since.
-    """
-    cells = extract.table_cells(_stored(spark, root))
-    if not reused:
-        return cells
-    path = scratch_path(spark, "page_cells")
-    cells.write.parquet(path)
-    return spark.read.schema(cells.schema).parquet(path)
+def _records(spark: SparkSession, root: str) -> DataFrame:
+    return extract.page_records(_stored(spark, root))
 
 
 def scan_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -65,25 +56,17 @@ def extract_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def line_scores(spark: SparkSession, root: str) -> DataFrame:
     """Team code and final points per line-score row."""
-    cells = extract.table_cells(_stored(spark, root), r"^line_score$", nav_position=None)
-    return extract.line_scores(cells)
-
-
-def _stats(spark: SparkSession, root: str, reused: bool = True) -> tuple[DataFrame, DataFrame]:
-    cells = _cells(spark, root, reused)
-    scores = extract.line_scores(cells)
-    return extract.box_stats(cells), scores
+    return extract.line_scores(extract.page_records(_stored(spark, root), r"^line_score$", nav_position=None))
 
 
 def box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Numeric box-score values per team, table kind, player row and stat."""
-    stats, _ = _stats(spark, root, reused=False)
-    return stats.drop("n_rows")
+    return extract.box_stats(_records(spark, root))
 
 
 def coerce_numeric(spark: SparkSession, root: str) -> DataFrame:
     """Numeric value of every distinct stat-cell text of the box-score tables."""
-    cells = extract.box_cells(extract.table_cells(_stored(spark, root), nav_position=None))
+    cells = extract.extract_tables(_stored(spark, root), extract.BOX_TABLE_PATTERN)
     texts = cells.where((F.col("col_idx") >= 1) & F.col("text").isNotNull()).select("text").distinct()
     return texts.select("text", _coerce(F.col("text")).alias("value"))
 
@@ -108,31 +91,32 @@ FROM (SELECT DISTINCT page_key FROM boxscore_pages
 
 def team_totals(spark: SparkSession, root: str) -> DataFrame:
     """Team-total value of each stat, read from each table's last row."""
-    stats, _ = _stats(spark, root, reused=False)
-    return games.team_totals(stats)
+    return games.team_totals(_records(spark, root))
 
 
 def player_maxes(spark: SparkSession, root: str) -> DataFrame:
     """Best single-player value of each stat per team, game and table kind."""
-    stats, _ = _stats(spark, root, reused=False)
-    return games.player_maxes(stats)
+    return games.player_maxes(_records(spark, root))
 
 
 def stat_schema(spark: SparkSession, root: str) -> DataFrame:
     """Ordered stat columns of the team-game table, fixed from one template page."""
-    stats, scores = _stats(spark, root)
-    return games.stat_schema(stats, scores)
+    return spark.createDataFrame(list(enumerate(parse_plan.schema_list(_stored(spark, root)))), "pos int, stat string")
+
+
+def _summaries(spark: SparkSession, root: str) -> DataFrame:
+    pages = _stored(spark, root)
+    return games.team_summary(extract.page_records(pages), parse_plan.schema_list(pages))
 
 
 def attach_score(spark: SparkSession, root: str) -> DataFrame:
     """Team code, points and home flag matched to each team summary."""
-    return parse_plan.scored_teams(_cells(spark, root)).select("page_key", "team", "total", "home")
+    return games.attach_score(_summaries(spark, root))
 
 
 def pair_opponent(spark: SparkSession, root: str) -> DataFrame:
     """Each team-game row with the other side's team, points and home flag."""
-    scored = parse_plan.scored_teams(_cells(spark, root)).select("page_key", "team", "total", "home")
-    return games.pair_opponent(scored, cols=["team", "total", "home"])
+    return games.pair_opponent(attach_score(spark, root), cols=["team", "total", "home"])
 
 
 def flag_winner(spark: SparkSession, root: str) -> DataFrame:
@@ -142,21 +126,17 @@ def flag_winner(spark: SparkSession, root: str) -> DataFrame:
 
 def team_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per team and page with every listed stat: its totals and best player values."""
-    cells = _cells(spark, root)
-    stats = extract.box_stats(cells)
-    schema = parse_plan.schema_list(stats, extract.line_scores(cells))
-    summary = parse_plan.complete_summaries(cells, stats, schema)
-    return summary.select("page_key", "team", F.array(*[F.col(f"`{s}`") for s in schema]).cast("array<double>").alias("stats"))
+    return _summaries(spark, root).select("page_key", "team", "stats")
 
 
 def quarantine_pages(spark: SparkSession, root: str) -> DataFrame:
     """Stored pages that cannot yield two complete team rows, with the first reason."""
-    return parse_plan.quarantine_pages(_stored(spark, root), _cells(spark, root))
+    return parse_plan.quarantine_pages(_records(spark, root), parse_plan.schema_list(_stored(spark, root)))
 
 
 def build_games(spark: SparkSession, root: str) -> DataFrame:
     """The team-game table parsed from the stored pages: two rows per game."""
-    return parse_plan.build_games(_stored(spark, root), _cells(spark, root))
+    return parse_plan.build_games(_records(spark, root), parse_plan.schema_list(_stored(spark, root)))
 
 
 def predict_from_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -166,7 +146,7 @@ def predict_from_pages(spark: SparkSession, root: str, out: str | None = None) -
     predictions are written below ``out`` (a fresh folder if not given).
     """
     out = out or scratch_path(spark, "page_predictions")
-    return predict_plan.predict_from_pages(_stored(spark, root), _cells(spark, root), out)
+    return predict_plan.predict_from_pages(_stored(spark, root), out)
 
 
 def score_check(spark: SparkSession, root: str) -> DataFrame:

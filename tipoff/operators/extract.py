@@ -1,8 +1,8 @@
 """From stored pages to tables: anchors, fragments, table rows and cells.
 
 Each page is read once, inside an Arrow batch function on the executors
-(``mapInArrow``), and turned into long rows; everything after that is
-relational.  Only the columns the pass needs are selected before it, since
+(``mapInArrow``), and turned into rows of links, or into one record that holds
+its tables; everything after that is Spark's own functions.  Only the columns the pass needs are selected before it, since
 Catalyst cannot prune through a Python function.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipoff.functions import html as H
@@ -31,9 +31,6 @@ NAV_BLOCK = "#bottom_nav_container"
 # The headline's points, away side first.
 HEADLINE_POINTS = "#content .score-card .pts"
 
-# Table id under which ``table_cells`` reports the navigation link (not a valid HTML id).
-NAV_ROW = "(navigation link)"
-
 
 def _strings(batch: pa.RecordBatch, name: str) -> list:
     return batch.column(batch.schema.get_field_index(name)).to_pylist()
@@ -173,100 +170,94 @@ def drop_header_rows(pages: DataFrame, classes: tuple[str, ...] = HEADER_ROW_CLA
     )
 
 
-CELL_SCHEMA = ("page_key string, table_id string, row_idx int, col_idx int, header string, text string, "
-               "label string, n_rows int, listed boolean")
+RECORD_SCHEMA = ("page_key string, nav_link string, tables array<struct<table_id string, links array<string>, "
+                 "columns array<struct<header string, texts array<string>>>>>")
+_TABLES = pa.list_(pa.struct([
+    ("table_id", pa.string()), ("links", pa.list_(pa.string())),
+    ("columns", pa.list_(pa.struct([("header", pa.string()), ("texts", pa.list_(pa.string()))])))]))
+
 
+def _record(table: H.Table, removed: frozenset[str]) -> dict:
+    header, rows = H.header_and_cells(table, removed)
+    return {"table_id": table.table_id, "links": [next(iter(row[0].links), None) if row and row[0] else None for row in rows],
+            "columns": [{"header": name, "texts": [cell and cell.text for cell in column]} for name, *column in zip(header, *rows)]}
 
-def _cells_task(id_pattern: str, removed: frozenset[str], nav_position: int | None):
+
+def _records_task(id_pattern: str, removed: frozenset[str], nav_position: int | None):
     wanted = re.compile(id_pattern)
-    box_id = re.compile(BOX_TABLE_PATTERN)
-    names = ("page_key", "table_id", "row_idx", "col_idx", "header", "text", "label", "n_rows", "listed")
 
     def run(batches):
         for batch in batches:
-            cols = {c: [] for c in names}
-            for key, text in zip(_strings(batch, "page_key"), _strings(batch, "html")):
+            navs, records = [], []
+            for text in _strings(batch, "html"):
                 reader = H.read_page(text, selector=NAV_BLOCK if nav_position is not None else None, tables=True)
-                if nav_position is not None:
-                    links = H.page_anchors(reader.fragment) if reader.fragment is not None else []
-                    nav = links[nav_position] if len(links) > nav_position else None
-                    for c, v in zip(names, (key, NAV_ROW, 0, 0, None, nav, None, 0, None)):
-                        cols[c].append(v)
-                tables = [t for t in H.first_tables(reader, closed_only=True) if wanted.search(t.table_id)]
-                parsed = {t.table_id: H.header_and_body(t, removed) for t in tables}
-                line = parsed.get("line_score")
-                teams = {r[0] for r in line[1] if r} if line else set()
-                for table in tables:
-                    header, body = parsed[table.table_id]
-                    m = box_id.search(table.table_id)
-                    listed = (m.group(1) in teams) if m else None
-                    n_rows = len(body)
-                    for r, cells in enumerate(body):
-                        label = cells[0] if cells else None
-                        for c, value in enumerate(cells):
-                            for name, v in zip(names, (key, table.table_id, r, c, header[c], value, label, n_rows, listed)):
-                                cols[name].append(v)
-            types = (pa.string(), pa.string(), pa.int32(), pa.int32(), pa.string(), pa.string(), pa.string(),
-                     pa.int32(), pa.bool_())
-            yield pa.RecordBatch.from_arrays([pa.array(cols[c], t) for c, t in zip(names, types)], names=list(names))
+                links = H.page_anchors(reader.fragment) if reader.fragment is not None else []
+                navs.append(links[nav_position] if nav_position is not None and len(links) > nav_position else None)
+                records.append([_record(t, removed) for t in H.first_tables(reader, closed_only=True) if wanted.search(t.table_id)])
+            yield pa.RecordBatch.from_arrays([pa.array(_strings(batch, "page_key"), pa.string()), pa.array(navs, pa.string()),
+                                              pa.array(records, _TABLES)], names=["page_key", "nav_link", "tables"])
 
     return run
 
 
-def table_cells(pages: DataFrame, id_pattern: str = TABLE_ID_PATTERN,
-                classes: tuple[str, ...] = HEADER_ROW_CLASSES, nav_position: int | None = 1) -> DataFrame:
-    """Cells of the wanted tables with their header, the row's label and the
-    table's body row count (so later steps know which row is last without a
-    second grouping).
+def page_records(pages: DataFrame, id_pattern: str = TABLE_ID_PATTERN, classes: tuple[str, ...] = HEADER_ROW_CLASSES,
+                 nav_position: int | None = 1) -> DataFrame:
+    """One row per page with all that the parse needs of it, so that no later step has to bring its cells together again.
 
-    The same pass also reads the navigation block: each page gets one row
-    with table id ``NAV_ROW`` whose text is the href of the anchor at
-    ``nav_position`` (NULL if missing), so the season needs no second parse.
+    ``tables`` holds the wanted tables in document order, each by columns:
+    header and texts, row by row, and the first link in every row's first
+    cell.  ``nav_link`` is the href of the anchor at ``nav_position`` in the
+    navigation block, which names the season; NULL if not asked for.
     """
     ship_package(pages.sparkSession)
-    task = _cells_task(id_pattern, frozenset(classes), nav_position)
-    return pages.select("page_key", "html").mapInArrow(task, CELL_SCHEMA)
-
-
-def season_from_cells(cells: DataFrame) -> DataFrame:
-    """Season per page from the navigation row of ``table_cells``."""
-    return cells.where(F.col("table_id") == NAV_ROW).select("page_key", season_from_href(F.col("text")).alias("season"))
+    return pages.select("page_key", "html").mapInArrow(_records_task(id_pattern, frozenset(classes), nav_position), RECORD_SCHEMA)
 
 
 def extract_tables(pages: DataFrame, id_pattern: str = TABLE_ID_PATTERN) -> DataFrame:
     """Cells of the line-score and box-score tables, one row per position."""
-    return table_cells(pages, id_pattern, nav_position=None).select("page_key", "table_id", "row_idx", "col_idx", "header", "text")
+    columns = page_records(pages, id_pattern, nav_position=None).select("page_key", F.inline("tables")).select(
+        "page_key", "table_id", F.posexplode("columns").alias("col_idx", "column"))
+    cells = columns.select("page_key", "table_id", "col_idx", "column.header", F.posexplode("column.texts").alias("row_idx", "text"))
+    return cells.select("page_key", "table_id", "row_idx", "col_idx", "header", "text")
 
 
-def line_scores(cells: DataFrame) -> DataFrame:
-    """Team code (first column) and final points (last column) per line-score row."""
-    ls = cells.where(F.col("table_id") == "line_score")
-    return ls.groupBy("page_key", "row_idx").agg(
-        F.min_by("text", "col_idx").alias("team"),
-        F.max_by("text", "col_idx").alias("_last"),
-    ).select("page_key", F.col("row_idx").alias("side"), "team", to_int(F.col("_last")).alias("total"))
+def table_columns(table_id: Column | str) -> Column:
+    """Columns of the record's table with that id; NULL if it has none or the table has no rows."""
+    found = F.filter("tables", lambda t: (t["table_id"] == table_id) & (F.size(t["links"]) > 0))
+    return F.get(found, 0)["columns"]
 
 
-def box_cells(cells: DataFrame) -> DataFrame:
-    """Cells of box-score tables with their team and kind parsed from the id."""
-    return cells.where(F.col("table_id").rlike(BOX_TABLE_PATTERN)).withColumns({
-        "team": F.regexp_extract("table_id", BOX_TABLE_PATTERN, 1),
-        "kind": F.regexp_extract("table_id", BOX_TABLE_PATTERN, 2),
-    })
+def sides() -> Column:
+    """Team (first column) and points (last column) of each row of the record's line score, away side first."""
+    columns = table_columns("line_score")
+    last = F.get(columns, F.size(columns) - 1)["texts"]
+    rows = F.zip_with(F.get(columns, 0)["texts"], last, lambda team, points: F.struct(team.alias("team"), to_int(points).alias("total")))
+    return F.coalesce(rows, F.array().cast("array<struct<team string, total int>>"))
 
 
-def box_stats(cells: DataFrame) -> DataFrame:
-    """Numeric box-score values of the line-score teams, one row per stat cell.
+def record_season() -> Column:
+    """The record's season, from the link in its navigation block."""
+    return season_from_href(F.col("nav_link"))
 
-    Whether a table's team is in the page's line score is decided in the
-    parse itself, where both tables are at hand, so no cell is shuffled to
-    join it with the line score.
-    """
-    box = box_cells(cells).where((F.col("col_idx") >= 1) & F.col("listed"))
-    return box.select(
-        "page_key", "team", "kind", "row_idx", "col_idx",
-        F.col("label").alias("player"),
-        F.lower("header").alias("stat"),
-        coerce_numeric(F.col("text")).alias("value"),
-        "n_rows",
-    )
+
+def line_scores(records: DataFrame) -> DataFrame:
+    """Team code and final points per line-score row."""
+    return records.select("page_key", sides().alias("_s")).select("page_key", F.posexplode("_s").alias("side", "_s")).select("page_key", "side", "_s.team", "_s.total")
+
+
+def box_tables(records: DataFrame) -> DataFrame:
+    """Box-score tables of the line-score teams: page, team, kind, links and columns, one row per table."""
+    tables = records.withColumn("_teams", F.transform(sides(), lambda s: s["team"])).select("page_key", "_teams", F.inline("tables"))
+    team, kind = (F.regexp_extract("table_id", BOX_TABLE_PATTERN, i) for i in (1, 2))
+    boxes = tables.where(F.col("table_id").rlike(BOX_TABLE_PATTERN) & F.array_contains("_teams", team))
+    return boxes.select("page_key", team.alias("team"), kind.alias("kind"), "links", "columns")
+
+
+def box_stats(records: DataFrame) -> DataFrame:
+    """Numeric box-score values of the line-score teams, one row per stat cell."""
+    columns = box_tables(records).select("page_key", "team", "kind", F.get("columns", F.lit(0))["texts"].alias("_players"),
+                                         F.posexplode("columns").alias("col_idx", "_c")).where("col_idx >= 1")
+    cells = columns.select("page_key", "team", "kind", "col_idx", F.lower("_c.header").alias("stat"),
+                           F.posexplode(F.arrays_zip("_players", F.col("_c.texts").alias("text"))).alias("row_idx", "_t"))
+    return cells.select("page_key", "team", "kind", "row_idx", "col_idx", F.col("_t._players").alias("player"), "stat",
+                        coerce_numeric(F.col("_t.text")).alias("value"))

@@ -1,94 +1,128 @@
-"""From box-score cells to one row per team and game.
-
-``team_totals`` reads the last row of each table; ``player_maxes`` takes the
-best player value.  Every cell of a page comes out of the task that parsed
-it, so both aggregations reduce each page to a few rows per stat before the
-shuffle.  ``stat_schema`` fixes the column list from one template page,
-``team_summary`` pivots to wide rows, and the line score adds points,
-venue, the opponent and the result.
+"""From page records to one row per team and game.
+
+A record holds all tables of its page, so a team's totals, its best player
+values and the checks on them are worked out where the page was parsed, and no
+cell is shuffled.  ``stat_names`` fixes the column list from one template
+page; the line score adds points, venue, the opponent and the result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipoff.operators.cleaning import ident
+from tipoff.functions.scalars import coerce_numeric
+from tipoff.operators import extract
+from tipoff.operators.cleaning import ident, sql_literal
+
+MAX_SUFFIX = "_max"
+
+
+def _tail(array: Column) -> Column:
+    return F.slice(array, 2, F.greatest(F.size(array) - 1, F.lit(0)))
+
+
+def table_stats(columns: Column) -> Column:
+    """Each stat of a box-score table once: ``stat``, ``total`` and ``best``.
+
+    The total is the value on the table's last row, in the first column so
+    headed; the best value is the largest in the other rows of all such columns.
+    """
+    def columns_of(stat: Column) -> Column:
+        return F.struct(stat.alias("stat"), F.filter(_tail(columns), lambda c: F.lower(c["header"]).eqNullSafe(stat)).alias("columns"))
+
+    def values(same: Column) -> Column:
+        texts = F.get(same["columns"], 0)["texts"]
+        players = F.flatten(F.transform(same["columns"], lambda c: F.slice(c["texts"], 1, F.size(c["texts"]) - 1)))
+        return F.struct(same["stat"].alias("stat"), coerce_numeric(F.get(texts, F.size(texts) - 1)).alias("total"),
+                        F.array_max(F.transform(players, coerce_numeric)).alias("best"))
 
-KIND_RANK = {"basic": 0, "advanced": 1}
+    stats = F.array_distinct(F.transform(_tail(columns), lambda c: F.lower(c["header"])))
+    return F.transform(F.transform(stats, columns_of), values)
 
 
-def _kind_rank():
-    return F.when(F.col("kind") == "basic", 0).when(F.col("kind") == "advanced", 1).otherwise(2)
+def _long(records: DataFrame) -> DataFrame:
+    return extract.box_tables(records).select("page_key", "team", "kind", F.inline(table_stats(F.col("columns"))))
 
 
-def team_totals(stats: DataFrame) -> DataFrame:
-    """The value on each table's last body row; a repeated header keeps its first column."""
-    last = stats.where(F.col("row_idx") == F.col("n_rows") - 1)
-    return last.groupBy("page_key", "team", "kind", "stat").agg(F.min_by("value", "col_idx").alias("value"))
+def team_totals(records: DataFrame) -> DataFrame:
+    """The value on each table's last row; a repeated header keeps its first column."""
+    return _long(records).select("page_key", "team", "kind", "stat", F.col("total").alias("value"))
 
 
-def player_maxes(stats: DataFrame) -> DataFrame:
+def player_maxes(records: DataFrame) -> DataFrame:
     """Best value over all rows but the last, ignoring NULLs; stat suffixed '_max'."""
-    agg = stats.groupBy("page_key", "team", "kind", "stat").agg(
-        F.max(F.when(F.col("row_idx") < F.col("n_rows") - 1, F.col("value"))).alias("value")
-    )
-    return agg.withColumn("stat", F.concat(F.col("stat"), F.lit("_max")))
+    return _long(records).select("page_key", "team", "kind", F.concat("stat", F.lit(MAX_SUFFIX)).alias("stat"), F.col("best").alias("value"))
 
 
-def template_team(stats: DataFrame, scores: DataFrame) -> DataFrame:
-    """(page_key, team) of the page whose stat list fixes the table's columns.
+def _box(team: Column, kind: str) -> Column:
+    return extract.table_columns(F.concat(F.lit("box-"), team, F.lit(f"-game-{kind}")))
 
-    The away team of the smallest page key among pages with exactly two
-    line-score rows and both box tables for both teams.
-    """
-    two = scores.groupBy("page_key").agg(F.count(F.lit(1)).alias("_n"), F.min_by("team", "side").alias("team"))
-    two = two.where(F.col("_n") == 2).drop("_n")
-    tables = stats.select("page_key", "team", "kind").distinct().groupBy("page_key", "team").agg(
-        F.count_distinct("kind").alias("_k")
-    )
-    complete = tables.where(F.col("_k") == 2).groupBy("page_key").agg(F.count(F.lit(1)).alias("_t"))
-    line_teams = scores.groupBy("page_key").agg(F.count_distinct("team").alias("_lt"))
-    eligible = complete.join(line_teams, "page_key").where(F.col("_t") == F.col("_lt")).select("page_key")
-    chosen = two.join(eligible, "page_key").agg(F.min_by(F.struct("page_key", "team"), "page_key").alias("r"))
-    return chosen.select("r.page_key", "r.team").where(F.col("page_key").isNotNull())
-
-
-def stat_schema(stats: DataFrame, scores: DataFrame, exclude: str = "bpm") -> DataFrame:
-    """Ordered stat list: basic, advanced, basic maxes, advanced maxes; first occurrence wins."""
-    ref = template_team(stats, scores)
-    heads = stats.join(ref, ["page_key", "team"], "left_semi").select(
-        _kind_rank().alias("_kr"), "col_idx", "stat"
-    ).distinct()
-    listed = heads.select((F.col("_kr")).alias("_g"), "col_idx", "stat").unionByName(
-        heads.select((F.col("_kr") + 2).alias("_g"), "col_idx", F.concat("stat", F.lit("_max")).alias("stat"))
-    )
-    first = listed.groupBy("stat").agg(F.min(F.struct("_g", "col_idx")).alias("_o"))
-    kept = first.where(~F.col("stat").contains(exclude))
-    w = Window.orderBy("_o")
-    return kept.select((F.row_number().over(w) - 1).cast("int").alias("pos"), "stat")
-
-
-def team_summary(totals: DataFrame, maxes: DataFrame, schema: Sequence[str]) -> DataFrame:
-    """One wide row per team and game, with exactly the listed stats.
-
-    Where two tables carry the same stat, the basic table's value is kept.
+
+def _headers(team: Column) -> Column:
+    """Lower-case stat headers of both tables of a team; NULL if it lacks one."""
+    names = lambda kind: F.transform(_tail(_box(team, kind)), lambda c: F.lower(c["header"]))
+    return F.concat(names("basic"), names("advanced"))
+
+
+def template_headers(records: DataFrame) -> DataFrame:
+    """Stat headers of the away team, ``basic`` and ``advanced``, of pages with two line-score rows and all four tables."""
+    away = F.get(extract.sides(), 0)["team"]
+    whole = records.where((F.size(extract.sides()) == 2) & F.forall(extract.sides(), lambda s: F.isnotnull(_headers(s["team"]))))
+    return whole.select("page_key", *[F.transform(_tail(_box(away, k)), lambda c: F.lower(c["header"])).alias(k) for k in ("basic", "advanced")])
+
+
+def stat_names(basic: Sequence[str], advanced: Sequence[str], exclude: str = "bpm") -> list[str]:
+    """Ordered stat list of a template team: basic, advanced, basic maxes, advanced maxes; first occurrence wins."""
+    plain = [s for s in (*basic, *advanced) if s is not None]
+    return [s for s in dict.fromkeys(plain + [s + MAX_SUFFIX for s in plain]) if exclude not in s]
+
+
+def plain_names(schema: Sequence[str]) -> list[str]:
+    """The stats a team's tables must have for the list ``schema``."""
+    return list(dict.fromkeys(s.removesuffix(MAX_SUFFIX) for s in schema))
+
+
+def lacks_stats(team: Column, schema: Sequence[str]) -> Column:
+    """Whether a listed stat is in neither table of the record's ``team``; NULL if it lacks a table."""
+    wanted = F.array(*[F.lit(s) for s in plain_names(schema)]).cast("array<string>")
+    return F.array_size(F.array_except(wanted, _headers(team))) > 0
+
+
+def team_summary(records: DataFrame, schema: Sequence[str]) -> DataFrame:
+    """One row per line-score team that has both tables and every listed stat.
+
+    ``stats`` holds the values of ``schema`` in order; a stat of both tables
+    keeps the basic one's value.  ``side``, ``total``, ``n_sides`` (rows of the
+    line score) and ``season`` come along.
     """
-    long = totals.unionByName(maxes).withColumn("_kr", _kind_rank())
-    picked = long.groupBy("page_key", "team", "stat").agg(F.min_by("value", "_kr").alias("value"))
-    wide = picked.groupBy("page_key", "team").pivot("stat", list(schema)).agg(F.first("value"))
-    return wide.selectExpr("page_key", "team", *[ident(s) for s in schema])
-
-
-def attach_score(summary: DataFrame, scores: DataFrame) -> DataFrame:
-    """Team, points and venue from pages whose line score has exactly two rows."""
-    w = Window.partitionBy("page_key")
-    two = scores.withColumn("_n", F.count(F.lit(1)).over(w)).where(F.col("_n") == 2)
-    keys = summary.select("page_key", "team")
-    return keys.join(two.select("page_key", "team", "total", F.col("side").cast("int").alias("home")),
-                     ["page_key", "team"])
+    pages = records.select("page_key", extract.record_season().alias("season"), "tables", extract.sides().alias("_sides"))
+    teams = pages.select("page_key", "season", "tables", F.size("_sides").alias("n_sides"), F.col("_sides.team").alias("_teams"),
+                         F.posexplode("_sides").alias("side", "_s"))
+    teams = teams.where((F.array_position("_teams", F.col("_s.team")) == F.col("side") + 1) & ~lacks_stats(F.col("_s.team"), schema))
+    stats = lambda kind: F.map_from_entries(F.transform(
+        F.filter(table_stats(_box(F.col("_s.team"), kind)), lambda s: s["stat"].isNotNull()),
+        lambda s: F.struct(s["stat"], F.struct(s["total"].alias("total"), s["best"].alias("best")))))
+    found = teams.select("page_key", "_s.team", "side", "_s.total", "n_sides", "season", stats("basic").alias("_b"), stats("advanced").alias("_a"))
+
+    def value(name: str) -> str:
+        stat, part = sql_literal(name.removesuffix(MAX_SUFFIX)), "best" if name.endswith(MAX_SUFFIX) else "total"
+        return f"if(map_contains_key(_b, {stat}), element_at(_b, {stat}), element_at(_a, {stat})).{part}"
+
+    return found.selectExpr("page_key", "team", "side", "total", "n_sides", "season",
+                            f"cast(array({', '.join(map(value, schema))}) AS array<double>) AS stats")
+
+
+def named_stats(schema: Sequence[str], suffix: str = "") -> list[str]:
+    """SQL for one named column per listed stat, out of the array ``stats``."""
+    return [f"stats{suffix}[{i}] AS {ident(s + suffix)}" for i, s in enumerate(schema)]
+
+
+def attach_score(summary: DataFrame) -> DataFrame:
+    """Team, points and venue of summarised teams from pages whose line score has exactly two rows."""
+    return summary.where("n_sides = 2").select("page_key", "team", "total", F.col("side").alias("home"))
 
 
 def pair_opponent(df: DataFrame, game_key: str = "page_key", side: str = "home", suffix: str = "_opp",

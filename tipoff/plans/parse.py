@@ -1,98 +1,72 @@
 """The parse plan: stored box-score pages to the team-game table.
 
-Pages are read once into cells; the line score, the box statistics, the
-stat list and the wide team rows are aggregations and joins over those
-cells.  Pages that cannot give two complete team rows are set aside by
-``quarantine_pages`` with the first reason found, instead of aborting the
-run, and ``build_games`` leaves them out.
+Pages are read once into records that hold their tables.  The stat list comes
+from a template page, found by parsing pages in key order until one will do;
+after that every page is checked and summarised on its own.  Pages that cannot
+give two complete team rows are set aside by ``quarantine_pages`` with the
+first reason found, instead of aborting the run, and ``build_games`` leaves
+them out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tipoff.functions.scalars import date_from_key
 from tipoff.operators import extract, games
 
+# Pages parsed in the first search for a template, and how much larger each further search is.
+FIRST_PAGES, GROWTH = 16, 8
 
-def scored_teams(cells: DataFrame) -> DataFrame:
-    """(page_key, team, total, home) for teams with box scores and a two-row line score."""
-    scores = extract.line_scores(cells)
-    stats = extract.box_stats(cells)
-    summary_keys = stats.select("page_key", "team").distinct()
-    return games.attach_score(summary_keys, scores)
 
+def template(pages: DataFrame) -> tuple[str, list[str]] | None:
+    """Key and stat list of the template page: the smallest key whose page is complete.
 
-def schema_list(stats: DataFrame, scores: DataFrame) -> list[str]:
-    """The stat list as Python names (one small action, bounded by the stat count)."""
-    return [r["stat"] for r in games.stat_schema(stats, scores).orderBy("pos").collect()]
+    Pages are parsed in key order, in growing runs, until one is complete, so
+    usually a few are; no more than the keys at both ends of a run and the
+    headers of one page reach the driver.
+    """
+    size = FIRST_PAGES
+    while True:
+        last = pages.select("page_key").orderBy("page_key").limit(size).agg(F.max("page_key")).first()[0]
+        if last is None:
+            return None
+        records = extract.page_records(pages.where(F.col("page_key") <= last), nav_position=None)
+        found = games.template_headers(records).orderBy("page_key").limit(1).collect()
+        if found:
+            return found[0]["page_key"], games.stat_names(found[0]["basic"], found[0]["advanced"])
+        pages, size = pages.where(F.col("page_key") > last), size * GROWTH
 
 
-def team_headers(cells: DataFrame, base: list[str]) -> DataFrame:
-    """Per page and team: how many box tables it has, and how many of the ``base`` stats they lack."""
-    box = extract.box_cells(cells)
-    stat = F.when(F.col("col_idx") >= 1, F.lower("header"))
-    wanted = F.array(*[F.lit(s) for s in base]).cast("array<string>")
-    return box.groupBy("page_key", "team").agg(
-        F.size(F.collect_set("kind")).alias("_kinds"), F.size(F.array_except(wanted, F.collect_set(stat))).alias("_missing"))
+def schema_list(pages: DataFrame) -> list[str]:
+    """The stat list of the team-game table; empty if no page is complete."""
+    found = template(pages)
+    return found[1] if found else []
 
 
-def complete_summaries(cells: DataFrame, stats: DataFrame, schema: list[str]) -> DataFrame:
-    """``team_summary`` of the teams that have both box tables and every listed stat."""
-    headers = team_headers(cells, [s for s in schema if not s.endswith("_max")])
-    summary = games.team_summary(games.team_totals(stats), games.player_maxes(stats), schema)
-    return summary.join(headers.where("_kinds = 2 and _missing = 0"), ["page_key", "team"], "left_semi")
+def fault(schema: Sequence[str]) -> Column:
+    """First reason why a record cannot give two complete team rows; NULL if it can."""
+    sides = extract.sides()
+    lacking = lambda check: F.exists(sides, lambda s: check(games.lacks_stats(s["team"], schema)))
+    return (F.when((F.size(sides) != 2) | F.exists(sides, lambda s: s["total"].isNull()), "line_score")
+            .when(lacking(F.isnull), "table").when(lacking(lambda lacks: lacks), "stat")
+            .when(extract.record_season().isNull(), "season").when(date_from_key(F.col("page_key")).isNull(), "date"))
 
 
-def quarantine_pages(pages: DataFrame, cells: DataFrame, schema: list[str] | None = None) -> DataFrame:
+def quarantine_pages(records: DataFrame, schema: Sequence[str]) -> DataFrame:
     """Pages that fail a check, with the first failing reason in check order."""
-    scores = extract.line_scores(cells)
-    stats = extract.box_stats(cells)
-    if schema is None:
-        schema = schema_list(stats, scores)
-    base = [s for s in schema if not s.endswith("_max")]
-
-    ls = scores.groupBy("page_key").agg(
-        F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("total").isNull()).alias("_null_totals")
-    )
-    teams = scores.select("page_key", "team").where(F.col("team").isNotNull()).distinct()
-    tables = teams.join(team_headers(cells, base), ["page_key", "team"], "left").groupBy("page_key").agg(
-        F.min(F.coalesce("_kinds", F.lit(0))).alias("_min_kinds"),
-        F.max(F.coalesce("_missing", F.lit(len(base)))).alias("_missing"))
-    season = extract.season_from_cells(cells)
-    date = extract.page_date(pages)
-    checks = (
-        pages.select("page_key")
-        .join(ls, "page_key", "left")
-        .join(tables, "page_key", "left")
-        .join(season, "page_key", "left")
-        .join(date, "page_key", "left")
-    )
-    reason = (
-        F.when(F.coalesce(F.col("_rows"), F.lit(0)) != 2, "line_score")
-        .when(F.col("_null_totals") > 0, "line_score")
-        .when(F.coalesce(F.col("_min_kinds"), F.lit(0)) < 2, "table")
-        .when(F.col("_missing") > 0, "stat")
-        .when(F.col("season").isNull(), "season")
-        .when(F.col("date").isNull(), "date")
-    )
-    return checks.select("page_key", reason.alias("reason")).where(F.col("reason").isNotNull())
-
-
-def build_games(pages: DataFrame, cells: DataFrame) -> DataFrame:
+    return records.select("page_key", fault(schema).alias("reason")).where("reason is not null")
+
+
+def build_games(records: DataFrame, schema: Sequence[str]) -> DataFrame:
     """Two rows per game: own stats, maxes, team, points and venue, the same for the
     opponent with '_opp', then season, date and result."""
-    scores = extract.line_scores(cells)
-    stats = extract.box_stats(cells)
-    schema = schema_list(stats, scores)
-    bad = quarantine_pages(pages, cells, schema).select("page_key")
-    summary = games.team_summary(games.team_totals(stats), games.player_maxes(stats), schema)
-    summary = summary.join(bad, "page_key", "left_anti")
-    scored = games.attach_score(summary, scores)
-    wide = summary.join(scored, ["page_key", "team"])
-    side_cols = list(schema) + ["team", "total", "home"]
-    paired = games.pair_opponent(wide.select("page_key", *[F.col(f"`{c}`") for c in side_cols]), cols=side_cols)
-    dated = paired.join(extract.season_from_cells(cells), "page_key").join(extract.page_date(pages), "page_key")
-    out = games.flag_winner(dated)
-    opp = [f"{c}_opp" for c in side_cols]
-    return out.select("page_key", *[F.col(f"`{c}`") for c in side_cols + opp], "season", "date", "won")
+    summary = games.team_summary(records.where(fault(schema).isNull()), schema).withColumnRenamed("side", "home")
+    paired = games.flag_winner(games.pair_opponent(summary, cols=["stats", "team", "total", "home"]))
+    side = ["team", "total", "home"]
+    return paired.withColumn("date", date_from_key(F.col("page_key"))).selectExpr(
+        "page_key", *games.named_stats(schema), *side, *games.named_stats(schema, "_opp"), *[f"{c}_opp" for c in side],
+        "season", "date", "won")
