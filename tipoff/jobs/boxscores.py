@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.functions.scalars import coerce_numeric as _coerce
 from tipoff.jobs.crawl import schedule_games
-from tipoff.operators import extract, games, schedules
-from tipoff.operators.cleaning import indexed
+from tipoff.operators import extract, games, players, schedules
+from tipoff.operators.cleaning import ident, indexed
 from tipoff.plans import crawl as crawl_plan
 from tipoff.plans import forecast
 from tipoff.plans import parse as parse_plan
 from tipoff.plans import predict as predict_plan
+from tipoff.plans import refresh
 from tipoff.session import scratch_path
 from tipoff.sources import pages as store
 from tipoff.sources.tables import read_table
@@ -139,6 +142,28 @@ def build_games(spark: SparkSession, root: str) -> DataFrame:
     return parse_plan.build_games(_records(spark, root), parse_plan.schema_list(_stored(spark, root)))
 
 
+def refresh_games(spark: SparkSession, root: str, path: str, until: datetime.datetime | None = None) -> DataFrame:
+    """The team-game table below ``path``, after parsing the pages that are new since the last run.
+
+    With ``until`` only attempts fetched before that moment count, as if the run had been then.
+    """
+    attempts = read_table(spark, root, "boxscore_pages")
+    table = refresh.refresh_games(attempts if until is None else attempts.where(F.col("fetched_at") < F.lit(until)), path)
+    stats = F.array(*[F.col(ident(c)) for c in refresh.listed_stats(table)]).cast("array<double>")
+    return table.select("page_key", "team", "season", "date", "home", "total", "team_opp", "total_opp", "won", stats.alias("stats"), "run")
+
+
+def player_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """Every player's appearances, absences, minutes and output per season and team."""
+    schema = parse_plan.schema_list(_stored(spark, root))
+    return players.player_seasons(_records(spark, root).where(parse_plan.fault(schema).isNull()))
+
+
+def stat_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Team totals that the players' own values don't add up to."""
+    return players.stat_audit(_records(spark, root))
+
+
 def predict_from_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stored pages in; counts, accuracy and predictors of the season backtest out.
 

@@ -246,11 +246,12 @@ def line_scores(records: DataFrame) -> DataFrame:
 
 
 def box_tables(records: DataFrame) -> DataFrame:
-    """Box-score tables of the line-score teams: page, team, kind, links and columns, one row per table."""
-    tables = records.withColumn("_teams", F.transform(sides(), lambda s: s["team"])).select("page_key", "_teams", F.inline("tables"))
+    """Box-score tables of the line-score teams, one row per table: page, its season link, team, kind, links and columns."""
+    tables = records.withColumn("_teams", F.transform(sides(), lambda s: s["team"])).select(
+        "page_key", "nav_link", "_teams", F.inline("tables"))
     team, kind = (F.regexp_extract("table_id", BOX_TABLE_PATTERN, i) for i in (1, 2))
     boxes = tables.where(F.col("table_id").rlike(BOX_TABLE_PATTERN) & F.array_contains("_teams", team))
-    return boxes.select("page_key", team.alias("team"), kind.alias("kind"), "links", "columns")
+    return boxes.select("page_key", "nav_link", team.alias("team"), kind.alias("kind"), "links", "columns")
 
 
 def box_stats(records: DataFrame) -> DataFrame:
