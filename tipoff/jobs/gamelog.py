@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tipoff.operators import ratings
 from tipoff.operators.cleaning import (
     FREE_THROW_PCT_COLUMNS,
     chronological_index as _chronological_index,
@@ -192,6 +193,11 @@ FROM nxt l JOIN nxt r ON l.team = r.team_opp_next AND l.date_next = r.date_next
 """
 
 
+def team_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Schedule-adjusted strength of every team per season, and the season's home edge."""
+    return ratings.team_ratings(read_game_log(spark, root))
+
+
 def pregame_form(spark: SparkSession, root: str) -> DataFrame:
     """Before each game: both sides' ten-game scoring form and the next result."""
     games = read_game_log(spark, root).select("row_no", "team", "season", "date", "team_opp", "total", "won")

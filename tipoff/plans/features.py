@@ -21,6 +21,7 @@ from tipoff.operators.cleaning import (
     drop_redundant,
     feature_columns,
     fill_missing,
+    flags_to_int,
     min_max_scale,
     q,
 )
@@ -95,7 +96,7 @@ def matchup_features(games: DataFrame, n: int = 10,
     """The model table: cleaned, scaled rows with both sides' form before the next game."""
     scaled, feats = scaled_games(games, free_throws)
     rolled = attach_rolling(by_team(scaled), feats, n=n)
-    kept = complete_rows(rolled, n=n).withColumn(f"won_10", F.col("won_10").cast("int"))
+    kept = flags_to_int(complete_rows(rolled, n=n), ["won_10"])
     nxt = next_values(kept, order=GAME_ORDER)
     return matchup_join(nxt, rolling_columns(feats))
 
