@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tipoff.llm import chat, exact_dedup, neighbours, packing, quality, sentencepiece, sharding, simhash, substring_dedup, warc
+from tipoff.llm import chat, exact_dedup, jobs, neighbours, packing, quality, sentencepiece, sharding, simhash, substring_dedup, warc
 
 #: Names that the operators use or return themselves.
 CLASHING = ("_id", "_text", "_key", "_row", "_digest", "_first", "_n", "size", "shard", "score", "label", "keep_id", "kept",
@@ -60,6 +60,23 @@ def test_vectors_and_chats(spark):
     assert chat.render_conversations(turns).count() == 2
 
 
+def test_a_repeated_query_row_still_gets_all_its_neighbours(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(20)] + [(0, [0.0, 1.0]), (5, [5.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(3)
+    found = neighbours.nearest_neighbours(table, table.where("vec_id = 0")).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"]) for r in found] == [(i, i) for i in range(1, 11)]
+
+
+def test_archived_pages_without_ids(spark, tmp_path):
+    # Made-up pages: two without an id, one of them alone with its payload, and a page stored twice.
+    rows = [(None, None, "a" * 200), (4, "u", "a" * 200), (7, "u", "a" * 200), (None, "u", "b" * 200), (9, "u", "c" * 200), (9, "u", "c" * 200), (3, "u", None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = [(r["page_id"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in jobs.archived_pages(spark, str(tmp_path)).collect()]
+    assert sorted(found, key=str) == sorted([
+        (None, 200, "revisit", 4), (4, 200, "response", None), (7, 200, "revisit", 4), (None, 200, "response", None),
+        (9, 200, "response", None), (9, 200, "response", None), (3, 0, "response", None)], key=str)
+
+
 @pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES)
 def test_pipeline_stages(spark, docs, tmp_path, name, stage):
     spark.createDataFrame([(1, 1, 0), (4, 0, 0), (6, 1, None), (7, None, 0)], "doc_id long, quality int, toxic int").write.parquet(

@@ -74,7 +74,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     folder = folder.replace("file:/", "file:///", 1) if folder.startswith("file:/") and "://" not in folder else folder
     date = datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     warc.write_archives(warc.plan_records(_table(spark, root, "pages")), folder, date)
-    page = lambda column: F.substring_index(column, ":", -1).cast("long")
+    page = lambda column: F.substring_index(column, ":", -1).try_cast("long")
     digest = F.when(F.col("payload").isNotNull(), F.sha2("payload", 256)).otherwise(F.substring_index("payload_digest", ":", -1))
     return warc.read_archives(spark, folder).select(
         page("record_id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type",

@@ -65,10 +65,11 @@ class BitCodes:
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``_id`` and ``_vector`` of rows whose vector has only finite components, not all zero."""
+    """``_id`` and ``_vector`` of rows whose vector has only finite components, not all zero; one row per id."""
     finite = f"forall(`{vector_col}`, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
-    return vectors.where(F.col(id_col).isNotNull() & F.expr(f"{finite} and exists(`{vector_col}`, x -> x <> 0)")).select(
+    rows = vectors.where(F.col(id_col).isNotNull() & F.expr(f"{finite} and exists(`{vector_col}`, x -> x <> 0)")).select(
         F.col(id_col).cast("long").alias("_id"), F.col(vector_col).cast("array<float>").alias("_vector"))
+    return rows.groupBy("_id").agg(F.min("_vector").alias("_vector"))
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id",
@@ -78,6 +79,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_c
 
     Returns ``query_id``, ``rank`` from 1, ``id_col`` and ``score``, the exact
     distance; ties go to the smaller id.  A row is never its own neighbour.
+    Rows that share an id count once, with the smallest of their vectors.
     Null, zero and non-finite vectors take no part; vectors of different
     lengths never meet.  Vectors are dealt into cells and queries into blocks,
     and every block meets every cell in a task of its own.

@@ -37,7 +37,9 @@ def plan_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """One record per page: ``_id``, ``_url``, ``_digest``, ``_first`` and ``_body``.
 
     ``_first`` is the page that stores the payload: the smallest id among
-    equal payloads of at least ``smallest`` bytes, else the page itself.
+    equal payloads of at least ``smallest`` bytes, else the page itself.  Rows
+    that repeat that page's id all store it.  A page without an id gives way to
+    any other, and stores its payload if there is none.
     """
     body = F.coalesce(F.col(body_col), F.lit("")).cast("binary")
     rows = pages.select(F.col(id_col).alias("_id"), F.col(url_col).alias("_url"), F.sha2(body, 256).alias("_digest"),
