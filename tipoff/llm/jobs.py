@@ -9,7 +9,21 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.llm import chat, decontamination, exact_dedup, filter_audit, infilling, neighbours, packing, quality, sentencepiece, sharding, simhash, substring_dedup, warc
+from tipoff.llm import (
+    chat,
+    decontamination,
+    exact_dedup,
+    filter_audit,
+    infilling,
+    neighbours,
+    packing,
+    quality,
+    sentencepiece,
+    sharding,
+    simhash,
+    substring_dedup,
+    warc,
+)
 from tipoff.llm.tables import stored, text_of
 from tipoff.session import scratch_path
 
