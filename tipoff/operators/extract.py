@@ -242,7 +242,8 @@ def record_season() -> Column:
 
 def line_scores(records: DataFrame) -> DataFrame:
     """Team code and final points per line-score row."""
-    return records.select("page_key", sides().alias("_s")).select("page_key", F.posexplode("_s").alias("side", "_s")).select("page_key", "side", "_s.team", "_s.total")
+    rows = records.select("page_key", sides().alias("_s")).select("page_key", F.posexplode("_s").alias("side", "_s"))
+    return rows.select("page_key", "side", "_s.team", "_s.total")
 
 
 def box_tables(records: DataFrame) -> DataFrame:

@@ -58,7 +58,8 @@ def player_seasons(records: DataFrame) -> DataFrame:
             _played(table, i).alias("played"), F.get(clock, i).alias("mp"), *[F.get(_of(table, s), i).alias(s) for s in numbers]))
 
     basic = box_tables(records).where("kind = 'basic'")
-    found = basic.select("page_key", record_season().alias("season"), "team", F.inline_outer(_let(_values(), rows))).where("player_id is not null")
+    found = basic.select("page_key", record_season().alias("season"), "team", F.inline_outer(_let(_values(), rows)))
+    found = found.where("player_id is not null")
     total = lambda value: F.coalesce(F.sum(F.when(F.col("played"), value)), F.lit(0.0))
     summed = found.groupBy("season", "team", "player_id").agg(
         F.max_by("player", F.struct("page_key", "row_idx")).alias("player"), F.count_if("played").alias("games"),
@@ -81,7 +82,8 @@ def stat_audit(records: DataFrame, stats: Sequence[str] = SUMMED_STATS) -> DataF
                 stat.alias("stat"), F.get(v, F.size(v) - 1).alias("team_value"),
                 F.when(F.exists(players, F.isnotnull),
                        F.aggregate(players, F.lit(0.0), lambda a, x: a + F.coalesce(x, F.lit(0.0)))).alias("player_sum"),
-                F.size(F.filter(F.transform(players, lambda x, i: x.isNull() & _played(table, i)), lambda bad: bad)).cast("long").alias("unreadable"))))
+                F.size(F.filter(F.transform(players, lambda x, i: x.isNull() & _played(table, i)), lambda bad: bad))
+                .cast("long").alias("unreadable"))))
 
         present = F.filter(F.array(*[F.lit(s) for s in stats]), lambda s: F.exists(table, lambda c: c["stat"] == s))
         return F.transform(present, one)
