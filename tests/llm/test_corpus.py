@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 import numpy as np
 import pytest
@@ -54,6 +55,23 @@ def test_equal_texts_share_a_shard_beside_a_very_common_one(spark):
     assert len(table) == len(rows) and sizes.max() - sizes.min() < 0.03 * sizes.mean()
 
 
+def test_texts_of_all_sizes_fill_shards_evenly(spark):
+    # Made-up texts: some take half a shard with their copies, one document is larger than a shard, most are small.
+    rng = np.random.default_rng(6)
+    texts = ["z" * 90_000] + [f"{i} " * 2_000 for i in range(5) for _ in range(4)] + [f"{i // 2} " * int(rng.integers(1, 40)) for i in range(9000)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for block in (1 << 20, 300):
+        found = sharding.balanced_shards(table, shards=8, rows_per_block=block).toPandas().sort_values("doc_id")
+        assert found["size"].tolist() == [len(t) + 8 for t in texts]
+        assert found["text_crc32"].tolist() == [zlib.crc32(t.encode()) for t in texts]
+        assert found.groupby(np.array(texts)[found["doc_id"]])["shard"].nunique().max() == 1
+        sizes = found.groupby("shard")["size"].sum()
+        others = sizes.drop(found["shard"].iloc[0])
+        assert len(sizes) == 8 and others.max() - others.min() < 0.01 * others.mean()
+        for _, slots in found.groupby("shard")["slot"]:
+            assert sorted(slots) == list(range(len(slots)))
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = (rng.normal(size=(1500, 24)) + 3 * rng.normal(size=(8, 24))[rng.integers(8, size=1500)]).astype(np.float32)
