@@ -128,6 +128,24 @@ def test_tree_search_finds_every_close_pair(spark):
     assert small.of(np.arange(len(values))).tolist() == want.tolist()
 
 
+def test_no_task_gets_more_visitors_than_a_slice(spark):
+    # Made-up fingerprints in a deep tree, where shards have far more visitors than rows at home.
+    values = np.unique(np.random.default_rng(3).integers(0, 1 << 64, 20_000, dtype=np.uint64))
+    table = spark.createDataFrame([(int(v), i) for i, v in enumerate(values.view(np.int64))], "_print long, _first long")
+    dealt = simhash._dealt(table, simhash._tree(values[:5000], 7), 3, 400).toPandas()
+    visitors = dealt[~dealt["home"]].groupby(["shard", "slice"]).size()
+    assert visitors.max() < 1.3 * 400 and len(visitors) > 3 * dealt["shard"].nunique()
+    copies = dealt[dealt["home"]].groupby(["shard", "_print"])["slice"].nunique().reset_index()
+    assert copies["slice"].tolist() == dealt.groupby("shard")["slice"].nunique()[copies["shard"]].tolist()
+
+
+def test_copies_with_columns_that_have_no_order(spark):
+    rows = [(1, "a", {"k": 1}), (2, "a", {"k": 2}), (None, None, None), (None, "", {"k": 3})]
+    table = spark.createDataFrame(rows, "doc_id long, text string, tags map<string, int>")
+    kept = exact_dedup.distinct_documents(table).collect()
+    assert len(kept) == 2 and (2, "a", {"k": 2}) in [tuple(r) for r in kept]
+
+
 def test_empty_table(docs):
     none = docs.limit(0)
     for run in (exact_dedup.copy_groups, exact_dedup.distinct_documents, substring_dedup.remove_repeats, simhash.near_duplicates):

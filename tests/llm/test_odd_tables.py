@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +88,31 @@ def test_pipeline_stages(spark, docs, tmp_path, name, stage):
             assert out.columns == docs.columns
             assert out.where(" or ".join(f"`{c}` <> 'x'" for c in CLASHING)).count() == 0
         assert (out.count() > 0) == (table is docs)
+
+
+def test_near_copies_go_row_by_row(spark):
+    # Made-up texts: near copies without ids or with the id of an unlike text, which has to stay.
+    words = [f"w{i}" for i in range(400)]
+    near = next(t for k in range(400) if (t := words[:k] + ["other"] + words[k + 1:]) and _bits(" ".join(t), " ".join(words)) <= 3)
+    unlike = " ".join(f"v{i}" for i in range(300))
+    for ids in ((None, None, None), (1, 2, 2), (2, 1, 2)):
+        rows = list(zip(ids, (" ".join(words), " ".join(near), unlike)))
+        kept = corpus_pipeline.keep_unlike(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+        assert len(kept) == 2 and unlike in [r["text"] for r in kept]
+
+
+def test_rejected_texts_go_row_by_row(spark, monkeypatch, tmp_path):
+    # Scores made up for the test: short texts are bad.
+    def scores(documents, labels, row):
+        return documents.select(row, (F.length("text") / 10).alias("score"))
+
+    monkeypatch.setattr(corpus_pipeline.jobs, "score_documents", scores)
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = [(1, "bad"), (1, "good text"), (None, "bad"), (None, "good as well")]
+    kept = corpus_pipeline.keep_good(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert sorted(r["text"] for r in kept.collect()) == ["good as well", "good text"]
+
+
+def _bits(a: str, b: str) -> int:
+    prints = [int(simhash._fingerprints(pa.array([t]), 3)[0]) for t in (a, b)]
+    return (prints[0] ^ prints[1]).bit_count()

@@ -56,10 +56,14 @@ def distinct_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                        salts: int = SALTS) -> DataFrame:
     """``docs`` with exactly one row per distinct text, the one with the largest id.
 
-    All columns of the winning row are returned unchanged.  Null and empty
-    texts form one group; repeated rows leave one.
+    All columns of the winning row are returned unchanged, whatever their
+    types.  Null and empty texts form one group; repeated rows leave one, and
+    of rows that share the largest id the one with the largest other values.
     """
-    row = F.struct(F.col(id_col).alias("_id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
-    rows = docs.select(row.alias("_best"), text_of(text_col).alias("_text")).withColumn("_digest", F.sha2("_text", 256))
-    best = [F.max("_best").alias("_best")]
-    return _combined(rows, salts, best, best).select("_best._row.*")
+    # Maps have no order, and the text is the same throughout a group.
+    ordered = [F.col(f"`{f.name}`") for f in docs.schema.fields if f.name != text_col and "map<" not in f.dataType.simpleString()]
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"),
+                       F.struct(F.col(id_col).alias("_id"), F.struct(F.lit(0), *ordered)).alias("_rank"),
+                       text_of(text_col).alias("_text")).withColumn("_digest", F.sha2("_text", 256))
+    best = [F.max_by("_row", "_rank").alias("_row"), F.max("_rank").alias("_rank")]
+    return _combined(rows, salts, best, best).select("_row.*")

@@ -100,12 +100,18 @@ def _part(column: str = "doc_id"):
     return F.crc32(F.col(column).cast("string")) % 3
 
 
-def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id`` and ``score`` of all documents, learned from the labels that are not held out."""
-    statistics = stored(quality.document_statistics(documents), "text-statistics")
-    labelled = statistics.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
+def score_documents(documents: DataFrame, labels: DataFrame, row_col: str = "doc_id") -> DataFrame:
+    """``row_col`` and ``score`` of all documents, learned from the labels that are not held out.
+
+    ``row_col`` names a column that tells rows apart where ``doc_id`` does not.
+    """
+    statistics = stored(quality.document_statistics(documents, row_col), "text-statistics")
+    labels = labels.select("doc_id", F.col("quality").alias("label"))
+    if row_col != "doc_id":
+        labels = documents.select(row_col, "doc_id").join(labels, "doc_id")
+    labelled = statistics.join(labels, row_col)
     model = quality.fit_quality(labelled.where(_part() == 0), labelled.where(_part() == 2))
-    return quality.score_quality(statistics, model)
+    return quality.score_quality(statistics, model, row_col)
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:

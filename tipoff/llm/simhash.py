@@ -4,7 +4,8 @@ Distinct fingerprints are dealt to shards by a vantage-point tree: each node
 splits by the distance to one fingerprint, and by the triangle inequality a
 ball of the link distance reaches past the split only near it.  A fingerprint
 visits every later shard its ball overlaps, so each close pair meets in
-exactly one shard.  There the same splitting goes on in memory until blocks
+exactly one shard.  Visitors come in slices of bounded size, each with all
+rows at home in the shard.  There the same splitting goes on in memory until blocks
 are small enough to compare in full.  Shards return one link per fingerprint
 and group, not all pairs, and groups are joined across shards at the end.
 """
@@ -137,8 +138,8 @@ class _Groups:
             a, b = self.of(a), self.of(b)
 
 
-def _link_close(prints: np.ndarray, members: np.ndarray, visitors: np.ndarray, bits: int) -> _Groups:
-    """Links all member-member and member-visitor pairs at most ``bits`` apart."""
+def _link_close(prints: np.ndarray, members: np.ndarray, visitors: np.ndarray, bits: int, among: bool = True) -> _Groups:
+    """Links all member-visitor pairs at most ``bits`` apart and, if ``among``, all such pairs of members."""
     groups = _Groups(len(prints))
 
     def compare(a: np.ndarray, b: np.ndarray) -> None:
@@ -149,7 +150,7 @@ def _link_close(prints: np.ndarray, members: np.ndarray, visitors: np.ndarray, b
             if (other := i != j).any():
                 groups.link(i[other], j[other])
 
-    todo = [(members, None), (members, visitors)]
+    todo = [(members, None), (members, visitors)] if among else [(members, visitors)]
     while todo:
         a, b = todo.pop()
         if len(a) * len(a if b is None else b) <= BLOCK_PAIRS:
@@ -174,16 +175,12 @@ def _link_close(prints: np.ndarray, members: np.ndarray, visitors: np.ndarray, b
     return groups
 
 
-def close_links(prints: DataFrame, bits: int = MAX_BITS, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Links ``a``, ``b`` that join all fingerprints at most ``bits`` apart into their groups.
+def _dealt(prints: DataFrame, tree: tuple[np.ndarray, np.ndarray], bits: int, shard_rows: int) -> DataFrame:
+    """``prints`` at home in their ``shard`` and visiting others, in slices of about ``shard_rows`` visitors.
 
-    ``prints`` holds distinct ``_print`` values with an id ``_first`` each.
+    The deeper the tree, the more visitors a shard has for each row at home;
+    every slice of them meets all rows at home in a task of its own.
     """
-    count = prints.count()
-    depth = max(3, int(np.ceil(np.log2(max(count / shard_rows, 1)))))
-    sample = prints.select("_print").orderBy(F.xxhash64("_print"), "_print").limit(TREE_SAMPLE).toPandas()["_print"]
-    tree = _tree(sample.to_numpy(np.int64).view(np.uint64), depth)
-
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column("_print").to_numpy()
@@ -192,17 +189,35 @@ def close_links(prints: DataFrame, bits: int = MAX_BITS, shard_rows: int = SHARD
                 [pa.array(shard), pa.array(values[row]), pa.array(batch.column("_first").to_numpy()[row]), pa.array(home)],
                 ["shard", "_print", "_first", "home"])
 
+    dealt = prints.select("_print", "_first").mapInArrow(deal, "shard long, _print long, _first long, home boolean")
+    # One row per shard, no more than the tree that every task holds anyway.
+    slices = dealt.groupBy("shard").agg(F.greatest(F.ceil(F.count_if(~F.col("home")) / shard_rows), F.lit(1)).alias("slices"))
+    own = F.array(F.pmod(F.xxhash64("_print"), F.col("slices")))
+    every = F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)
+    return dealt.join(F.broadcast(slices), "shard").withColumn(
+        "slice", F.explode(F.when(F.col("home"), every).otherwise(own))).drop("slices")
+
+
+def close_links(prints: DataFrame, bits: int = MAX_BITS, shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """Links ``a``, ``b`` that join all fingerprints at most ``bits`` apart into their groups.
+
+    ``prints`` holds distinct ``_print`` values with an id ``_first`` each.
+    """
+    count = prints.count()
+    depth = max(3, int(np.ceil(np.log2(max(count / shard_rows, 1)))))
+    sample = prints.select("_print").orderBy(F.xxhash64("_print"), "_print").limit(TREE_SAMPLE).toPandas()["_print"]
+    tree = _tree(sample.to_numpy(np.int64).view(np.uint64), depth)
+
     def search(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("_first")
         values, home = group["_print"].to_numpy().view(np.uint64), group["home"].to_numpy()
-        groups = _link_close(values, np.flatnonzero(home), np.flatnonzero(~home), bits)
+        groups = _link_close(values, np.flatnonzero(home), np.flatnonzero(~home), bits, among=group["slice"].iloc[0] == 0)
         first, rows = group["_first"].to_numpy(), np.arange(len(group))
         top = groups.of(rows)
         linked = top != rows
         return pd.DataFrame({"a": first[top[linked]], "b": first[linked]})
 
-    dealt = prints.select("_print", "_first").mapInArrow(deal, "shard long, _print long, _first long, home boolean")
-    return dealt.groupBy("shard").applyInPandas(search, "a long, b long")
+    return _dealt(prints, tree, bits, shard_rows).groupBy("shard", "slice").applyInPandas(search, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, bits: int = MAX_BITS, id_col: str = "doc_id",
