@@ -13,19 +13,27 @@ from tipoff.llm import exact_dedup, jobs, packing, simhash, substring_dedup
 from tipoff.llm.tables import stored
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose ``doc_id`` is in ``dropped``; a row without an id stays."""
-    kept = docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti")
-    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, and that column's name; ids can be missing or shared by unlike texts.
 
+    The numbers are written with the rows, as they could differ if worked out again.
+    """
+    name = "row"
+    while name.lower() in [c.lower() for c in docs.columns]:
+        name += "_"
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
 
-def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier, learned from the ``labels`` table, does not reject.
 
-    Rows that share an id go together if one is rejected.
-    """
-    scores = jobs.score_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _without(docs, scores.where("score < 0.5"))
+def _without(numbered: DataFrame, dropped: DataFrame, row: str) -> DataFrame:
+    """``numbered`` less the rows whose number is in ``dropped``, and without the numbers."""
+    return numbered.join(dropped.select(row), row, "left_anti").drop(row)
+
+
+def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the quality classifier, learned from the ``labels`` table, does not reject."""
+    numbered, row = _numbered(docs)
+    scores = jobs.score_documents(numbered, spark.read.parquet(f"{sf_dir}/labels.parquet"), row)
+    return _without(numbered, scores.where("score < 0.5"), row)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,11 +42,10 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_unlike(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id.
-
-    Rows that share an id stay or go together.
-    """
-    return _without(docs, simhash.near_duplicates(docs).where("doc_id <> component_id"))
+    """The first document of each group of near duplicates, in the order of the stored rows."""
+    numbered, row = _numbered(docs)
+    groups = simhash.near_duplicates(numbered, id_col=row)
+    return _without(numbered, groups.where(F.col(row) != F.col("component_id")), row)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
