@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -272,6 +273,42 @@ def test_cells_that_span_rows_and_columns():
     assert rows == [["1", "2", "2"], ["3", "2", "2"], ["4", "5", "6"], ["7", None, "6"], ["8", None, None]]
 
 
+def _read(text):
+    """All that is read of a page: anchors, tables with their cells, and what the selectors pick."""
+    tables = [(t.table_id, t.closed, html.header_and_body(t, frozenset()), [c.links for r in t.rows for c in r.cells])
+              for t in html.read_page(text, tables=True).tables]
+    picked = [(r.fragment, [e.text for e in r.selected]) for r in (html.read_page(text, s) for s in ("td .n", "#x", "a"))]
+    return html.page_anchors(text), tables, picked
+
+
+# Made-up markup: plain, and of the kinds that only look plain or break off.
+MARKUP = [
+    PAGE, '<table id="t"><tr><td class="n">a &amp; b</td><td colSpan=2 id=x><i class=n>1</i></td><th>c</td><TD>d</TD></tr></table>',
+    '<table id="t"><tr><td>a<script>if (1 < 2) "<td>"</script></td><td/><td title="a>b">c</td>', "<a href=/x/>1</a><a href='/y'/>2<a>3<br/></a>",
+    '<p id="&#120;">k</p><!-- a -- b --->c<!-- <a> -->', "a < b <a href = x>1</a>", '<div id="x"><div>1</div><a href="1"class="n">2</a>', "<style>a<b</style></ a><a",
+]
+
+
+@pytest.mark.parametrize("text", MARKUP)
+def test_plain_markup_reads_as_by_the_tokenizer(text):
+    # The section in front is not plain, so all after it is left to the tokenizer.
+    assert _read(text) == _read(f"<![x]>{text}")
+
+
+def test_plain_page_needs_no_tokenizer(monkeypatch):
+    left = []
+    monkeypatch.setattr(html.PageReader, "feed", lambda self, rest: left.append(rest))
+    assert len(html.read_page(f"<!DOCTYPE html><script>a < b</script>{PAGE}", extract.NAV_BLOCK, tables=True).tables) == 5
+    assert left == [""]
+
+
+def test_tasks_hold_few_pages_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"page_key": [str(i) for i in range(150)], "html": [PAGE] * 150})
+    records = list(extract._records_task(extract.TABLE_ID_PATTERN, frozenset(), 1)([batch]))
+    assert max(r.num_rows for r in records) <= extract.PAGES_AT_ONCE
+    assert [k for r in records for k in r["page_key"].to_pylist()] == batch["page_key"].to_pylist()
+
+
 def _stored(spark, folder, pages):
     """``pages`` (key to HTML) as the stored table of fetch attempts; returns the root of the tables."""
     rows = [(i, "AAA", f"https://www.hoopsarchive.example/boxscores/{k}", k, 200, datetime.datetime(2025, 7, 1, 0, i % 60), text)

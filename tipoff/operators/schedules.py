@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tipoff.functions import html as H
 from tipoff.functions.scalars import last_segment, to_int
-from tipoff.operators.extract import HEADER_ROW_CLASSES, HEADLINE_POINTS
+from tipoff.operators.extract import HEADER_ROW_CLASSES, HEADLINE_POINTS, few_pages
 from tipoff.session import ship_package, spread_small
 
 SCHEDULE_TABLE = "schedule"
@@ -31,7 +31,7 @@ def _schedule_row(places: dict[str, list[int]], cells: list[H.Cell | None]) -> t
 
 def _schedule_task(table_id: str, removed: frozenset[str]):
     def run(batches):
-        for batch in batches:
+        for batch in few_pages(batches):
             rows = []
             for key, text in zip(batch.column("page_key").to_pylist(), batch.column("html").to_pylist()):
                 tables = H.first_tables(H.read_page(text, tables=True), closed_only=False)
@@ -81,7 +81,7 @@ def schedule_games(pages: DataFrame, table_id: str = SCHEDULE_TABLE,
 
 def _points_task(selector: str, removed: frozenset[str]):
     def run(batches):
-        for batch in batches:
+        for batch in few_pages(batches):
             keys, headline, line = [], [], []
             for key, text in zip(batch.column("page_key").to_pylist(), batch.column("html").to_pylist()):
                 reader = H.read_page(text, selector, tables=True)
