@@ -286,6 +286,8 @@ MARKUP = [
     PAGE, '<table id="t"><tr><td class="n">a &amp; b</td><td colSpan=2 id=x><i class=n>1</i></td><th>c</td><TD>d</TD></tr></table>',
     '<table id="t"><tr><td>a<script>if (1 < 2) "<td>"</script></td><td/><td title="a>b">c</td>', "<a href=/x/>1</a><a href='/y'/>2<a>3<br/></a>",
     '<p id="&#120;">k</p><!-- a -- b --->c<!-- <a> -->', "a < b <a href = x>1</a>", '<div id="x"><div>1</div><a href="1"class="n">2</a>', "<style>a<b</style></ a><a",
+    """<table id="t"><tr><th><a href='/p?a=1&amp;b'>k &lt;</a></th> <td>1</td><td class="n">2</td><td>Span</td><td colspan=2>3</td><td>4</td></tr></table>""",
+    '<table id="t"><tr class="n"><td><a>1</a></td><td><a HREF=/x>2</a></td>\n<td id="x">3</td><td>4</th><td>5</td></table>',
 ]
 
 
@@ -302,6 +304,13 @@ def test_plain_page_needs_no_tokenizer(monkeypatch):
     assert left == [""]
 
 
+def test_plain_cells_stay_markup_until_asked_for():
+    cells = '<th><a href="/p/1">A B</a></th><td class="n">1</td> <td>2</td>'
+    row, = html.read_page(f'<table id="t"><tr>{cells}</tr></table>', extract.NAV_BLOCK, tables=True).tables[0].rows
+    assert row.content == [cells]
+    assert [(c.tag, c.text, c.links) for c in row.cells] == [("th", "A B", ["/p/1"]), ("td", "1", []), ("td", "2", [])]
+
+
 def test_tasks_hold_few_pages_at_a_time():
     batch = pa.RecordBatch.from_pydict({"page_key": [str(i) for i in range(150)], "html": [PAGE] * 150})
     records = list(extract._records_task(extract.TABLE_ID_PATTERN, frozenset(), 1)([batch]))
