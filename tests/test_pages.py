@@ -336,6 +336,12 @@ def uneven_root(spark, tmp_path_factory):
     return _stored(spark, tmp_path_factory.mktemp("uneven"), pages)
 
 
+def test_key_filter_keeps_other_pages_out_of_the_shuffle(spark, uneven_root):
+    plan = boxscores.scan_pages(spark, uneven_root).where("page_key <= '2018'")._jdf.queryExecution().optimizedPlan().toString()
+    # Both where attempts are read for pages stored once and for repeated ones.
+    assert sum("<= 2018" in line and "status" in line for line in plan.splitlines()) == 2
+
+
 def test_scores_only_for_summarised_teams(spark, uneven_root):
     summary = {(r["page_key"][6:8], r["team"]): r["stats"] for r in boxscores.team_summary(spark, uneven_root).collect()}
     assert set(summary) == {("17", "AAA"), ("17", "HHH"), ("18", "AAA"), ("19", "HHH"), ("20", "AAA")}
