@@ -311,6 +311,16 @@ def test_plain_cells_stay_markup_until_asked_for():
     assert [(c.tag, c.text, c.links) for c in row.cells] == [("th", "A B", ["/p/1"]), ("td", "1", []), ("td", "2", [])]
 
 
+def test_plain_rows_are_taken_together(monkeypatch):
+    seen = []
+    started = html.PageReader.handle_starttag
+    monkeypatch.setattr(html.PageReader, "handle_starttag", lambda self, tag, attrs: (seen.append(tag), started(self, tag, attrs)))
+    rows = '<tr><th>A</th><td colspan="2">1</td></tr>\n<tr class="thead"><td>B</td></tr><tr><td><a href="/c">C</a></td></tr>'
+    table, = html.read_page(f'<table id="t"><col><col><tbody>{rows}</tbody></table>', extract.NAV_BLOCK, tables=True).tables
+    assert seen == ["table", "tbody"]
+    assert html.header_body_and_links(table, frozenset(["thead"])) == ([None] * 3, [["A", "1", "1"], ["C", None, None]], [None, "/c"])
+
+
 def test_tasks_hold_few_pages_at_a_time():
     batch = pa.RecordBatch.from_pydict({"page_key": [str(i) for i in range(150)], "html": [PAGE] * 150})
     records = list(extract._records_task(extract.TABLE_ID_PATTERN, frozenset(), 1)([batch]))
