@@ -24,8 +24,12 @@ def _tail(array: Column) -> Column:
     return F.slice(array, 2, F.greatest(F.size(array) - 1, F.lit(0)))
 
 
-def table_stats(columns: Column) -> Column:
-    """Each stat of a box-score table once: ``stat``, ``total`` and ``best``.
+def _names(stats: Sequence[str]) -> Column:
+    return F.array(*[F.lit(s) for s in stats]).cast("array<string>")
+
+
+def table_stats(columns: Column, names: Sequence[str] | None = None) -> Column:
+    """Each stat of a box-score table once, or only those in ``names``: ``stat``, ``total`` and ``best``.
 
     The total is the value on the table's last row, in the first column so
     headed; the best value is the largest in the other rows of all such columns.
@@ -40,6 +44,8 @@ def table_stats(columns: Column) -> Column:
                         F.array_max(F.transform(players, coerce_numeric)).alias("best"))
 
     stats = F.array_distinct(F.transform(_tail(columns), lambda c: F.lower(c["header"])))
+    if names is not None:
+        stats = F.array_intersect(stats, _names(names))
     return F.transform(F.transform(stats, columns_of), values)
 
 
@@ -87,8 +93,7 @@ def plain_names(schema: Sequence[str]) -> list[str]:
 
 def lacks_stats(team: Column, schema: Sequence[str]) -> Column:
     """Whether a listed stat is in neither table of the record's ``team``; NULL if it lacks a table."""
-    wanted = F.array(*[F.lit(s) for s in plain_names(schema)]).cast("array<string>")
-    return F.array_size(F.array_except(wanted, _headers(team))) > 0
+    return F.array_size(F.array_except(_names(plain_names(schema)), _headers(team))) > 0
 
 
 def team_summary(records: DataFrame, schema: Sequence[str]) -> DataFrame:
@@ -103,7 +108,7 @@ def team_summary(records: DataFrame, schema: Sequence[str]) -> DataFrame:
                          F.posexplode("_sides").alias("side", "_s"))
     teams = teams.where((F.array_position("_teams", F.col("_s.team")) == F.col("side") + 1) & ~lacks_stats(F.col("_s.team"), schema))
     stats = lambda kind: F.map_from_entries(F.transform(
-        F.filter(table_stats(_box(F.col("_s.team"), kind)), lambda s: s["stat"].isNotNull()),
+        table_stats(_box(F.col("_s.team"), kind), plain_names(schema)),
         lambda s: F.struct(s["stat"], F.struct(s["total"].alias("total"), s["best"].alias("best")))))
     found = teams.select("page_key", "_s.team", "side", "_s.total", "n_sides", "season", stats("basic").alias("_b"), stats("advanced").alias("_a"))
 

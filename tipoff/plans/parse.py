@@ -61,10 +61,16 @@ def quarantine_pages(records: DataFrame, schema: Sequence[str]) -> DataFrame:
     return records.select("page_key", fault(schema).alias("reason")).where("reason is not null")
 
 
-def build_games(records: DataFrame, schema: Sequence[str]) -> DataFrame:
+def build_games(records: DataFrame, schema: Sequence[str], wanted: Sequence[str] | None = None) -> DataFrame:
     """Two rows per game: own stats, maxes, team, points and venue, the same for the
-    opponent with '_opp', then season, date and result."""
-    summary = games.team_summary(records.where(fault(schema).isNull()), schema).withColumnRenamed("side", "home")
+    opponent with '_opp', then season, date and result.
+
+    With ``wanted`` only those of the listed stats are worked out; the rows are the same.
+    """
+    whole = records.where(fault(schema).isNull())
+    if wanted is not None:
+        schema = [s for s in schema if s in wanted]
+    summary = games.team_summary(whole, schema).withColumnRenamed("side", "home")
     paired = games.flag_winner(games.pair_opponent(summary, cols=["stats", "team", "total", "home"]))
     side = ["team", "total", "home"]
     return paired.withColumn("date", date_from_key(F.col("page_key"))).selectExpr(
