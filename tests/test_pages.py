@@ -321,6 +321,17 @@ def test_plain_rows_are_taken_together(monkeypatch):
     assert html.header_body_and_links(table, frozenset(["thead"])) == ([None] * 3, [["A", "1", "1"], ["C", None, None]], [None, "/c"])
 
 
+def test_rows_inside_an_open_element_are_taken_together(monkeypatch):
+    seen = []
+    started = html.PageReader.handle_starttag
+    monkeypatch.setattr(html.PageReader, "handle_starttag", lambda self, tag, attrs: (seen.append(tag), started(self, tag, attrs)))
+    table = '<table id="t"><tr><td class="num" data-col="pts">5</td></tr></table>'
+    reader = html.read_page(f'<div id="content"><p class="score-card"><b class="pts">7</b></p>{table}</div>', extract.HEADLINE_POINTS, tables=True)
+    assert ([e.text for e in reader.selected], seen) == (["7"], ["div", "p", "b", "table"])
+    picked = html.read_page('<div id="content"><table class="score-card"><tr><td class="n pts">5</td></tr></table></div>', extract.HEADLINE_POINTS)
+    assert [e.text for e in picked.selected] == ["5"]
+
+
 def test_tasks_hold_few_pages_at_a_time():
     batch = pa.RecordBatch.from_pydict({"page_key": [str(i) for i in range(150)], "html": [PAGE] * 150})
     records = list(extract._records_task(extract.TABLE_ID_PATTERN, frozenset(), 1)([batch]))
