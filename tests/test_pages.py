@@ -392,3 +392,11 @@ def test_template_page_may_come_late(spark):
     assert parse.template(table.where("page_key < '2018'")) is None
     empty = parse.build_games(extract.page_records(table.limit(0)), parse.schema_list(table.limit(0)))
     assert empty.count() == 0
+
+
+def test_template_is_searched_by_keys_of_another_table(spark):
+    # Made-up keys: repeated ones and some without a page come first.
+    table = spark.createDataFrame([("20180101.html", PAGE), ("20180102.html", PAGE.replace("FG", "FGA"))], "page_key string, html string")
+    keys = spark.createDataFrame([(f"201701{i:02}.html",) for i in range(20)] + [("20180101.html",)] * 20 + [("20180102.html",)], "page_key string")
+    assert parse.template(table, keys) == parse.template(table)
+    assert parse.template(table.limit(0), keys) is None

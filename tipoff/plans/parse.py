@@ -22,28 +22,29 @@ from tipoff.operators import extract, games
 FIRST_PAGES, GROWTH = 16, 8
 
 
-def template(pages: DataFrame) -> tuple[str, list[str]] | None:
+def template(pages: DataFrame, keys: DataFrame | None = None) -> tuple[str, list[str]] | None:
     """Key and stat list of the template page: the smallest key whose page is complete.
 
     Pages are parsed in key order, in growing runs, until one is complete, so
     usually a few are; no more than the keys at both ends of a run and the
-    headers of one page reach the driver.
+    headers of one page reach the driver.  ``keys`` can name a table that is
+    quicker to read and has the key of every page, among others or repeated.
     """
-    size = FIRST_PAGES
+    size, keys = FIRST_PAGES, pages if keys is None else keys
     while True:
-        last = pages.select("page_key").orderBy("page_key").limit(size).agg(F.max("page_key")).first()[0]
+        last = keys.select("page_key").orderBy("page_key").limit(size).agg(F.max("page_key")).first()[0]
         if last is None:
             return None
         records = extract.page_records(pages.where(F.col("page_key") <= last), nav_position=None)
         found = games.template_headers(records).orderBy("page_key").limit(1).collect()
         if found:
             return found[0]["page_key"], games.stat_names(found[0]["basic"], found[0]["advanced"])
-        pages, size = pages.where(F.col("page_key") > last), size * GROWTH
+        pages, keys, size = pages.where(F.col("page_key") > last), keys.where(F.col("page_key") > last), size * GROWTH
 
 
-def schema_list(pages: DataFrame) -> list[str]:
-    """The stat list of the team-game table; empty if no page is complete."""
-    found = template(pages)
+def schema_list(pages: DataFrame, keys: DataFrame | None = None) -> list[str]:
+    """The stat list of the team-game table; empty if no page is complete.  ``keys`` as in ``template``."""
+    found = template(pages, keys)
     return found[1] if found else []
 
 
