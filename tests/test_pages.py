@@ -400,3 +400,8 @@ def test_template_is_searched_by_keys_of_another_table(spark):
     keys = spark.createDataFrame([(f"201701{i:02}.html",) for i in range(20)] + [("20180101.html",)] * 20 + [("20180102.html",)], "page_key string")
     assert parse.template(table, keys) == parse.template(table)
     assert parse.template(table.limit(0), keys) is None
+
+
+def test_headers_are_lowered_once_for_all_stats():
+    expression = str(games.table_stats(F.col("columns"), ["fg"]))
+    assert expression.count("lower(") == 1

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 PADDED_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
 
+def let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with ``value`` worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), then), 0)
+
+
 def coerce_numeric(text: Column) -> Column:
     """Cell text as a number: thousands commas removed, surrounding space trimmed;
     anything other than a plain decimal (clock minutes, words, '1d', 'NaN') is NULL.

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipoff.functions.scalars import coerce_numeric
+from tipoff.functions.scalars import coerce_numeric, let
 from tipoff.operators import extract
 from tipoff.operators.cleaning import ident, sql_literal
 
@@ -34,19 +34,19 @@ def table_stats(columns: Column, names: Sequence[str] | None = None) -> Column:
     The total is the value on the table's last row, in the first column so
     headed; the best value is the largest in the other rows of all such columns.
     """
-    def columns_of(stat: Column) -> Column:
-        return F.struct(stat.alias("stat"), F.filter(_tail(columns), lambda c: F.lower(c["header"]).eqNullSafe(stat)).alias("columns"))
-
-    def values(same: Column) -> Column:
-        texts = F.get(same["columns"], 0)["texts"]
-        players = F.flatten(F.transform(same["columns"], lambda c: F.slice(c["texts"], 1, F.size(c["texts"]) - 1)))
-        return F.struct(same["stat"].alias("stat"), coerce_numeric(F.get(texts, F.size(texts) - 1)).alias("total"),
+    def values(stat: Column, same: Column) -> Column:
+        texts = F.get(same, 0)["texts"]
+        players = F.flatten(F.transform(same, lambda c: F.slice(c["texts"], 1, F.size(c["texts"]) - 1)))
+        return F.struct(stat.alias("stat"), coerce_numeric(F.get(texts, F.size(texts) - 1)).alias("total"),
                         F.array_max(F.transform(players, coerce_numeric)).alias("best"))
 
-    stats = F.array_distinct(F.transform(_tail(columns), lambda c: F.lower(c["header"])))
-    if names is not None:
-        stats = F.array_intersect(stats, _names(names))
-    return F.transform(F.transform(stats, columns_of), values)
+    def of(headed: Column) -> Column:
+        stats = F.array_distinct(headed["stat"])
+        if names is not None:
+            stats = F.array_intersect(stats, _names(names))
+        return F.transform(stats, lambda s: let(F.filter(headed, lambda c: c["stat"].eqNullSafe(s)), lambda same: values(s, same)))
+
+    return let(F.transform(_tail(columns), lambda c: F.struct(F.lower(c["header"]).alias("stat"), c["texts"].alias("texts"))), of)
 
 
 def _long(records: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipoff.functions.scalars import coerce_numeric, last_segment
+from tipoff.functions.scalars import coerce_numeric, last_segment, let
 from tipoff.operators.extract import box_tables, record_season
 
 # Counts that a team's row of the basic table gives as the sum of its players'.
@@ -15,11 +15,6 @@ SUMMED_STATS = ("fg", "fga", "3p", "3pa", "ft", "fta", "orb", "drb", "trb", "ast
 CLOCK = r"^\s*([0-9]+):([0-5][0-9])\s*$"
 
 
-def _let(value: Column, then: Callable[[Column], Column]) -> Column:
-    """``then(value)`` with ``value`` worked out once, however often it is used."""
-    return F.get(F.transform(F.array(value), then), 0)
-
-
 def _values() -> Column:
     """``stat`` and numeric ``values``, row by row, of every stat column of a box table."""
     stats = F.slice("columns", 2, F.greatest(F.size("columns") - 1, F.lit(0)))
@@ -58,7 +53,7 @@ def player_seasons(records: DataFrame) -> DataFrame:
             _played(table, i).alias("played"), F.get(clock, i).alias("mp"), *[F.get(_of(table, s), i).alias(s) for s in numbers]))
 
     basic = box_tables(records).where("kind = 'basic'")
-    found = basic.select("page_key", record_season().alias("season"), "team", F.inline_outer(_let(_values(), rows)))
+    found = basic.select("page_key", record_season().alias("season"), "team", F.inline_outer(let(_values(), rows)))
     found = found.where("player_id is not null")
     total = lambda value: F.coalesce(F.sum(F.when(F.col("played"), value)), F.lit(0.0))
     summed = found.groupBy("season", "team", "player_id").agg(
@@ -78,7 +73,7 @@ def stat_audit(records: DataFrame, stats: Sequence[str] = SUMMED_STATS) -> DataF
     """
     def checked(table: Column) -> Column:
         def one(stat: Column) -> Column:
-            return _let(_of(table, stat), lambda v: _let(F.slice(v, 1, F.size(v) - 1), lambda players: F.struct(
+            return let(_of(table, stat), lambda v: let(F.slice(v, 1, F.size(v) - 1), lambda players: F.struct(
                 stat.alias("stat"), F.get(v, F.size(v) - 1).alias("team_value"),
                 F.when(F.exists(players, F.isnotnull),
                        F.aggregate(players, F.lit(0.0), lambda a, x: a + F.coalesce(x, F.lit(0.0)))).alias("player_sum"),
@@ -89,5 +84,5 @@ def stat_audit(records: DataFrame, stats: Sequence[str] = SUMMED_STATS) -> DataF
         return F.transform(present, one)
 
     basic = box_tables(records).where("kind = 'basic'")
-    cases = basic.select("page_key", "team", F.inline_outer(_let(_values(), checked))).where("stat is not null")
+    cases = basic.select("page_key", "team", F.inline_outer(let(_values(), checked))).where("stat is not null")
     return cases.where("not (team_value <=> player_sum) or team_value is null or unreadable > 0")
